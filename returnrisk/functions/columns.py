@@ -55,3 +55,16 @@ def count_where(cond: Column) -> Column:
 def cents(amount: Column | str) -> Column:
     """Dollar amount as integer cents, so sums are exact to the cent."""
     return F.round(col_of(amount) * 100).cast("bigint")
+
+
+def side_by_side(*one_row_frames):
+    """Place the columns of several single-row aggregates in one row.
+
+    Stacks the rows and keeps each column's non-NULL value, which avoids
+    joining aggregates to each other.
+    """
+    stacked = one_row_frames[0]
+    for df in one_row_frames[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    cols = [c for df in one_row_frames for c in df.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in dict.fromkeys(cols)])

@@ -84,72 +84,63 @@ def history_features(
         (-F.col("ts")).alias("neg_ts"),
     )
 
-    def probes(offset: int, tag: int, extra=()):
-        return rows.select(
-            *GROUP, *extra, (F.col("ts") - offset).alias("ts"), *ROW_KEY[1:], F.lit(tag).alias("probe")
-        )
+    # All lookups run in one pass over one timeline table.  Timelines are
+    # keyed by (retailer, customer, kind, item): kind 0 is the customer's
+    # true returns, kind 1 the same returns on negated time (for "earliest at
+    # or after"), and kind 2 the customer's true returns of one item.
+    def lane(df, kind, item_col, ts_col, cols):
+        return df.select(*GROUP, F.lit(kind).alias("lane_kind"), item_col.alias("lane_item"), ts_col.alias("ts"), *cols)
 
-    # Customer timeline: at t-1us, t-90d-1us and t-365d-1us.
-    per_customer = cumulative_at(
-        events.select(*GROUP, "ts", "n_item", "n_first", "n_last", "latest"),
-        probes(1, 1).unionByName(probes(recent + 1, 2)).unionByName(probes(year + 1, 3)),
-        GROUP,
-        sums=["n_item", "n_first", "n_last"],
-        maxes=["latest"],
-        bucket_micros=bucket_micros,
+    no_item = F.lit(0).cast("long")
+
+    zero = F.lit(0).cast("long")
+    none = F.lit(None).cast("long")
+    ev_customer = lane(
+        events, 0, no_item, F.col("ts"),
+        ["n_item", "n_first", "n_last", "latest", none.alias("neg_ts"), zero.alias("n_same")],
     )
-    # Earliest true return at or after t-365d: a running max of negated time.
-    earliest = cumulative_at(
-        events.select(*GROUP, F.col("neg_ts").alias("ts"), "neg_ts"),
-        rows.select(
-            *GROUP, (-(F.col("ts") - year)).alias("ts"), *ROW_KEY[1:], F.lit(4).alias("probe")
-        ),
-        GROUP,
-        maxes=["neg_ts"],
-        bucket_micros=bucket_micros,
+    ev_negated = lane(
+        events, 1, no_item, F.col("neg_ts"),
+        [zero.alias("n_item"), zero.alias("n_first"), zero.alias("n_last"), none.alias("latest"), "neg_ts",
+         zero.alias("n_same")],
     )
-    # Same customer and item: at t-1us and t-365d-1us.
-    item_group = [*GROUP, "item_id"]
-    per_item = cumulative_at(
-        events.select(*item_group, "ts", F.col("n_item").alias("n_same")),
-        rows.select(*item_group, (F.col("ts") - 1).alias("ts"), "transaction_id", F.lit(5).alias("probe"))
-        .unionByName(
-            rows.select(
-                *item_group, (F.col("ts") - year - 1).alias("ts"), "transaction_id", F.lit(6).alias("probe")
-            )
-        ),
-        item_group,
-        sums=["n_same"],
-        bucket_micros=bucket_micros,
+    ev_item = lane(
+        events, 2, F.col("item_id"), F.col("ts"),
+        [zero.alias("n_item"), zero.alias("n_first"), zero.alias("n_last"), none.alias("latest"),
+         none.alias("neg_ts"), F.col("n_item").alias("n_same")],
     )
+    timeline = ev_customer.unionByName(ev_negated).unionByName(ev_item)
 
-    def at(probe: int, column: str):
-        return F.max(F.when(F.col("probe") == probe, F.col(column)))
-
-    long = (
-        per_customer.select(*ROW_KEY, "probe", "n_item", "n_first", "n_last", "latest",
-                            F.lit(None).cast("long").alias("neg_ts"),
-                            F.lit(None).cast("long").alias("n_same"))
-        .unionByName(
-            earliest.select(*ROW_KEY, "probe",
-                            F.lit(None).cast("long").alias("n_item"),
-                            F.lit(None).cast("long").alias("n_first"),
-                            F.lit(None).cast("long").alias("n_last"),
-                            F.lit(None).cast("long").alias("latest"),
-                            "neg_ts",
-                            F.lit(None).cast("long").alias("n_same"))
-        )
-        .unionByName(
-            per_item.select(*ROW_KEY, "probe",
-                            F.lit(None).cast("long").alias("n_item"),
-                            F.lit(None).cast("long").alias("n_first"),
-                            F.lit(None).cast("long").alias("n_last"),
-                            F.lit(None).cast("long").alias("latest"),
-                            F.lit(None).cast("long").alias("neg_ts"),
-                            "n_same")
+    def probe(kind, item_col, at, tag):
+        return rows.select(
+            *GROUP, F.lit(kind).alias("lane_kind"), item_col.alias("lane_item"), at.alias("ts"), "transaction_id", "item_id",
+            F.col("ts").alias("_t0"), F.lit(tag).alias("probe"),
         )
+
+    t = F.col("ts")
+    item = F.col("item_id")
+    probes = (
+        probe(0, no_item, t - 1, 1)
+        .unionByName(probe(0, no_item, t - recent - 1, 2))
+        .unionByName(probe(0, no_item, t - year - 1, 3))
+        .unionByName(probe(1, no_item, -(t - year), 4))
+        .unionByName(probe(2, item, t - 1, 5))
+        .unionByName(probe(2, item, t - year - 1, 6))
     )
-    wide = long.groupBy(*ROW_KEY).agg(
+    got = cumulative_at(
+        timeline,
+        probes,
+        [*GROUP, "lane_kind", "lane_item"],
+        sums=["n_item", "n_first", "n_last", "n_same"],
+        maxes=["latest", "neg_ts"],
+        bucket_micros=bucket_micros,
+    )
+
+    def at(probe_no: int, column: str):
+        return F.max(F.when(F.col("probe") == probe_no, F.col(column)))
+
+    wide = got.groupBy(*ROW_KEY).agg(
+        F.max("_t0").alias("ts"),
         (at(1, "n_item") - at(3, "n_item")).alias("num_true_ret"),
         (at(1, "n_first") - at(3, "n_last")).alias("_txns"),
         (at(1, "n_first") - at(2, "n_last")).alias("_recent"),
@@ -158,20 +149,20 @@ def history_features(
         at(1, "latest").alias("_latest"),
         (-at(4, "neg_ts")).alias("_earliest"),
     )
-    t = rows.select(*ROW_KEY, "ts")
     days = F.lit(float(MICROS_PER_DAY))
     has_history = F.col("num_true_ret") > 0
-    return wide.join(t, ROW_KEY, "inner").select(
+    return wide.select(
         *ROW_KEY,
         F.col("num_true_ret").cast("long").alias("num_true_ret"),
         F.when(has_history, (F.col("ts") - F.col("_earliest")) / days).alias("days_since_last_return"),
         F.when(has_history, (F.col("ts") - F.col("_latest")) / days).alias("days_since_latest_return"),
-        F.try_divide(F.col("_same_item").cast("double"), F.when(F.col("_txns") > 0, F.col("_txns")).cast("double")).alias(
-            "item_repeat_return_ratio"
-        ),
-        (F.try_divide(F.col("_recent").cast("double"), F.when(F.col("_older") > 0, F.col("_older")).cast("double")) - 1).alias(
-            "return_acceleration"
-        ),
+        F.try_divide(
+            F.col("_same_item").cast("double"), F.when(F.col("_txns") > 0, F.col("_txns")).cast("double")
+        ).alias("item_repeat_return_ratio"),
+        (
+            F.try_divide(F.col("_recent").cast("double"), F.when(F.col("_older") > 0, F.col("_older")).cast("double"))
+            - 1
+        ).alias("return_acceleration"),
     )
 
 
