@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col_of(c: Column | str) -> Column:
@@ -28,7 +30,7 @@ def as_micros(ts: Column | str) -> Column:
     Integer arithmetic keeps boundaries such as "exactly 300 s" or
     "exactly 365 days" exact.
     """
-    return F.timestamp_diff("MICROSECOND", _EPOCH, col_of(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), col_of(ts))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
