@@ -65,68 +65,70 @@ def history_features(
     """
     year = history_days * MICROS_PER_DAY
     recent = recent_days * MICROS_PER_DAY
-    rows = _timed(classified_returns(transactions, customers))
+    # Written once to the checkpoint folder: every lane and probe below
+    # reads these rows, and the checkpoint keeps them from being re-derived.
+    rows = _timed(classified_returns(transactions, customers)).checkpoint(eager=True)
 
     # One marker for the first and one for the last true item of each return
     # transaction (by time, then item), found inside the transaction's own
     # small partition.
-    true_rows = rows.where(F.col("is_true_return"))
     txn = Window.partitionBy(*TXN)
     order_key = F.struct("ts", "item_id")
-    events = true_rows.select(
+    marked = rows.where(F.col("is_true_return")).select(
         *GROUP,
         "item_id",
         "ts",
-        F.lit(1).cast("long").alias("n_item"),
         (order_key == F.min(order_key).over(txn)).cast("long").alias("n_first"),
         (order_key == F.max(order_key).over(txn)).cast("long").alias("n_last"),
-        F.col("ts").alias("latest"),
-        (-F.col("ts")).alias("neg_ts"),
     )
 
     # All lookups run in one pass over one timeline table.  Timelines are
     # keyed by (retailer, customer, kind, item): kind 0 is the customer's
     # true returns, kind 1 the same returns on negated time (for "earliest at
     # or after"), and kind 2 the customer's true returns of one item.
-    def lane(df, kind, item_col, ts_col, cols):
-        return df.select(*GROUP, F.lit(kind).alias("lane_kind"), item_col.alias("lane_item"), ts_col.alias("ts"), *cols)
-
-    no_item = F.lit(0).cast("long")
+    one, zero, none = F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("long")
+    t = F.col("ts")
 
-    zero = F.lit(0).cast("long")
-    none = F.lit(None).cast("long")
-    ev_customer = lane(
-        events, 0, no_item, F.col("ts"),
-        ["n_item", "n_first", "n_last", "latest", none.alias("neg_ts"), zero.alias("n_same")],
-    )
-    ev_negated = lane(
-        events, 1, no_item, F.col("neg_ts"),
-        [zero.alias("n_item"), zero.alias("n_first"), zero.alias("n_last"), none.alias("latest"), "neg_ts",
-         zero.alias("n_same")],
-    )
-    ev_item = lane(
-        events, 2, F.col("item_id"), F.col("ts"),
-        [zero.alias("n_item"), zero.alias("n_first"), zero.alias("n_last"), none.alias("latest"),
-         none.alias("neg_ts"), F.col("n_item").alias("n_same")],
-    )
-    timeline = ev_customer.unionByName(ev_negated).unionByName(ev_item)
+    def lane(kind, item, ts, n_item, n_first, n_last, latest, neg_ts, n_same):
+        return F.struct(
+            F.lit(kind).alias("lane_kind"), item.alias("lane_item"), ts.alias("ts"),
+            n_item.alias("n_item"), n_first.alias("n_first"), n_last.alias("n_last"),
+            latest.alias("latest"), neg_ts.alias("neg_ts"), n_same.alias("n_same"),
+        )
 
-    def probe(kind, item_col, at, tag):
-        return rows.select(
-            *GROUP, F.lit(kind).alias("lane_kind"), item_col.alias("lane_item"), at.alias("ts"), "transaction_id", "item_id",
-            F.col("ts").alias("_t0"), F.lit(tag).alias("probe"),
+    timeline = marked.select(
+        *GROUP,
+        F.explode(
+            F.array(
+                lane(0, zero, t, one, F.col("n_first"), F.col("n_last"), t, none, zero),
+                lane(1, zero, -t, zero, zero, zero, none, -t, zero),
+                lane(2, F.col("item_id"), t, zero, zero, zero, none, none, one),
+            )
+        ).alias("e"),
+    ).select(*GROUP, "e.*")
+
+    def probe(kind, item, at, tag):
+        return F.struct(
+            F.lit(kind).alias("lane_kind"), item.alias("lane_item"), at.alias("ts"), F.lit(tag).alias("probe")
         )
 
-    t = F.col("ts")
     item = F.col("item_id")
-    probes = (
-        probe(0, no_item, t - 1, 1)
-        .unionByName(probe(0, no_item, t - recent - 1, 2))
-        .unionByName(probe(0, no_item, t - year - 1, 3))
-        .unionByName(probe(1, no_item, -(t - year), 4))
-        .unionByName(probe(2, item, t - 1, 5))
-        .unionByName(probe(2, item, t - year - 1, 6))
-    )
+    probes = rows.select(
+        *GROUP,
+        "transaction_id",
+        "item_id",
+        F.col("ts").alias("_t0"),
+        F.explode(
+            F.array(
+                probe(0, zero, t - 1, 1),
+                probe(0, zero, t - recent - 1, 2),
+                probe(0, zero, t - year - 1, 3),
+                probe(1, zero, -(t - year), 4),
+                probe(2, item, t - 1, 5),
+                probe(2, item, t - year - 1, 6),
+            )
+        ).alias("p"),
+    ).select(*GROUP, "p.lane_kind", "p.lane_item", "p.ts", "transaction_id", "item_id", "_t0", "p.probe")
     got = cumulative_at(
         timeline,
         probes,
@@ -189,7 +191,20 @@ def _ledger_with_customer(transactions: DataFrame, customers: DataFrame) -> Data
         rows.join(transaction_customers(customers), TXN, "inner")
         .withColumn("ts", as_micros("transaction_time"))
         .where(F.col("ts").isNotNull())
+        .checkpoint(eager=True)
+    )
+
+
+def _window_probes(rows: DataFrame, payload, year: int) -> DataFrame:
+    """Two probes per row: at t (inclusive end) and just before t - year."""
+    t = F.col("ts")
+    p = F.explode(
+        F.array(
+            F.struct(t.alias("ts"), F.lit(1).alias("probe")),
+            F.struct((t - year - 1).alias("ts"), F.lit(2).alias("probe")),
+        )
     )
+    return rows.select(*GROUP, *payload, p.alias("p")).select(*GROUP, "p.ts", *payload, "p.probe")
 
 
 def num_true_ret_inclusive(
@@ -212,9 +227,8 @@ def num_true_ret_inclusive(
         .select(*GROUP, "ts", F.lit(1).cast("long").alias("n_true"))
     )
     payload = [*TXN[1:], "item_id", "sale"]
-    hi = ledger.select(*GROUP, "ts", *payload, F.lit(1).alias("probe"))
-    lo = ledger.select(*GROUP, (F.col("ts") - year - 1).alias("ts"), *payload, F.lit(2).alias("probe"))
-    got = cumulative_at(events, hi.unionByName(lo), GROUP, sums=["n_true"], bucket_micros=bucket_micros)
+    probes = _window_probes(ledger, payload, year)
+    got = cumulative_at(events, probes, GROUP, sums=["n_true"], bucket_micros=bucket_micros)
     return got.groupBy("retailer_id", "transaction_id", "item_id", "sale", "customer_id").agg(
         (
             F.max(F.when(F.col("probe") == 1, F.col("n_true")))
@@ -252,10 +266,8 @@ def trailing_base_features(
     )
     returns = ledger.where(is_ret)
     payload = ["transaction_id", "item_id"]
-    hi = returns.select(*GROUP, "ts", *payload, F.lit(1).alias("probe"))
-    lo = returns.select(*GROUP, (F.col("ts") - year - 1).alias("ts"), *payload, F.lit(2).alias("probe"))
     got = cumulative_at(
-        events, hi.unionByName(lo), GROUP, sums=["n_pur", "n_ret", "c_ret", "c_pur"],
+        events, _window_probes(returns, payload, year), GROUP, sums=["n_pur", "n_ret", "c_ret", "c_pur"],
         bucket_micros=bucket_micros,
     )
 

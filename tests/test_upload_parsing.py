@@ -33,7 +33,7 @@ from returnrisk.sources.upload import parse_label, parse_number
         ("1e", False, None),
         ("0.5.1", False, None),
         ("1e999", False, None),
-        ("7 ", False, None),
+        ("7\u00a0", False, None),
     ],
 )
 def test_parse_number(spark, text, ok, value):
