@@ -9,6 +9,7 @@ fold's weights and scaling.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -154,8 +155,15 @@ def compare(prepared: DataFrame, trainers: dict | None = None) -> DataFrame:
         "boosted_trees": train_boosted,
     }
     parts = [baseline_scores(prepared).withColumn("model", F.lit("baseline"))]
-    for name, fn in trainers.items():
-        parts.append(fn(prepared).withColumn("model", F.lit(name)))
+    # The three fits are independent Spark jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
+        scored = list(
+            pool.map(
+                lambda item: item[1](prepared).withColumn("model", F.lit(item[0])).checkpoint(eager=True),
+                trainers.items(),
+            )
+        )
+    parts += scored
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -168,34 +176,41 @@ def cross_validate(
     columns: Sequence[str] = MODEL_INPUTS,
     forest_opts: dict | None = None,
     boosted_opts: dict | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Per model: the fold AUCs in fold order, their mean and population std.
 
     ``folded`` holds filled inputs, label and ``fold``.  Each fold is scored
     by models fitted on the other folds, with weights (and, for the
-    logistic model, standardisation) computed on those folds only.
+    logistic model, standardisation) computed on those folds only.  The
+    fits are independent Spark jobs and run ``parallelism`` at a time.
     """
     spark = folded.sparkSession
-    rows = []
+    folded = folded.checkpoint(eager=True)
     fitters = {
         "logistic_regression": lambda tr: fit_logistic(tr, columns),
         "random_forest": lambda tr: (fit_forest(tr, columns, **(forest_opts or {})), None),
         "boosted_trees": lambda tr: (fit_boosted(tr, columns, **(boosted_opts or {})), None),
     }
-    for name, fit in fitters.items():
-        aucs = []
-        for k in range(n_folds):
-            train = folded.where(F.col("fold") != k)
-            held = folded.where(F.col("fold") == k)
-            model, stats = fit(train)
-            if stats is not None:
-                held = standardize(held, stats)
-            scored = _scored(model, held)
-            aucs.append(roc_auc(scored, "label", "probability").first()["roc_auc"])
-        present = [a for a in aucs if a is not None]
+
+    def fold_auc(task):
+        name, k = task
+        model, stats = fitters[name](folded.where(F.col("fold") != k))
+        held = folded.where(F.col("fold") == k)
+        if stats is not None:
+            held = standardize(held, stats)
+        return roc_auc(_scored(model, held), "label", "probability").first()["roc_auc"]
+
+    tasks = [(name, k) for name in fitters for k in range(n_folds)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        aucs = dict(zip(tasks, pool.map(fold_auc, tasks)))
+    rows = []
+    for name in fitters:
+        per_fold = [aucs[(name, k)] for k in range(n_folds)]
+        present = [a for a in per_fold if a is not None]
         mean = sum(present) / len(present) if present else None
         std = (sum((a - mean) ** 2 for a in present) / len(present)) ** 0.5 if present else None
-        rows.append((name, aucs, mean, std))
+        rows.append((name, per_fold, mean, std))
     return spark.createDataFrame(rows, "model string, fold_auc array<double>, mean_auc double, std_auc double")
 
 
