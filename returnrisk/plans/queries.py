@@ -478,20 +478,23 @@ def bundle_path(spark: SparkSession, data_dir: str) -> str:
     return storage.work_path(spark, "bundles", _digest(data_dir))
 
 
+# Bundles saved by this process, by (checkpoint folder, data folder).
+_TRAINED: dict[str, str] = {}
+
+
 def train_and_save(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Fit the balanced forest on the training split, save the bundle, report hold-out metrics."""
     prepared, medians, cutoff = prepared_table(spark, data_dir)
     log.info("split sizes: %s", [r.asDict() for r in prof.split_summary(prepared).collect()])
     fitted = tr.fit_forest(prepared.where(F.col("split") == "train"))
     bundle = Bundle(scoring_model(fitted, medians), list(MODEL_INPUTS), medians, cutoff)
-    save_bundle(spark, path or bundle_path(spark, data_dir), bundle)
+    target = path or bundle_path(spark, data_dir)
+    save_bundle(spark, target, bundle)
+    _TRAINED[f"{storage.checkpoint_root(spark)}|{data_dir}"] = target
     scored = tr._scored(fitted, prepared.where(F.col("split") == "test")).withColumn("model", F.lit("random_forest"))
     return ev.model_metrics(scored, ["model"], score="probability").select(*METRIC_COLUMNS)
 
 
-_TRAINED: dict[str, str] = {}
-
-
 def trained_bundle(spark: SparkSession, data_dir: str) -> Bundle:
     """The bundle of :func:`train_and_save` for this data, trained once per process."""
     key = f"{storage.checkpoint_root(spark)}|{data_dir}"
