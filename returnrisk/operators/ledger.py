@@ -148,7 +148,7 @@ def ledger_integrity_checks(transactions: DataFrame, customers: DataFrame) -> Da
 
     One row per check, zero counts included: repeated_rows, key_conflicts,
     null_time, mixed_times, no_customer, several_customers, dangling_links,
-    negative_gaps.  Each check is one aggregate; the driver only receives the
+    negative_gaps.  Each check is one aggregate; Spark's driver only receives the
     eight counts.
     """
     n = F.count(F.lit(1))

@@ -6,7 +6,7 @@ bracketing: a mergeable quantile sketch proposes up to 63 cut points, one
 counting pass finds which interval holds the rank, and the search repeats
 inside that interval.  Once a candidate interval holds at most
 ``exact_limit`` values, a window over that bounded set picks the exact
-value.  Every pass is a scan with a partial aggregate, and the driver only
+value.  Every pass is a scan with a partial aggregate, and Spark's driver only
 ever receives per-interval counts.
 """
 
