@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from returnrisk.operators.evaluation import best_model
 from returnrisk.plans import queries as q
-from returnrisk.sources.tables import SOURCE_TYPES, MissingSourceError, check_source_type, read_tables
+from returnrisk.sources.tables import MissingSourceError, check_source_type, read_tables
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         check_source_type(args.source_type)
     except ValueError as err:
-        print(f"error: {err}; known types: {', '.join(SOURCE_TYPES)}", file=sys.stderr)
+        print(f"error: {err}", file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("returnrisk").getOrCreate()
     try:
