@@ -44,9 +44,12 @@ class Lines:
     def shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """Line and hash of every run of ``CHARS`` characters, in order of line; a shorter line is one run."""
         leads = np.flatnonzero((self.texts.data & 0xC0) != 0x80)
-        line = np.searchsorted(self.ends, leads, "right")
-        inside = line < len(self.ends)
-        inside[inside] = self.starts[line[inside]] <= leads[inside]
+        n, limits = len(self.ends), np.append(self.ends, len(self.texts.data))
+        runs = np.empty((n + 1, 2), np.int64)
+        runs[:, 0] = np.append(self.starts, limits[-1]) - np.append(0, self.ends)
+        runs[:, 1] = limits - np.append(self.starts, limits[-1])
+        line = np.repeat(np.stack([np.full(n + 1, -1), np.arange(n + 1)], 1).ravel(), runs.ravel())[leads]
+        inside = line >= 0
         sizes = np.diff(np.append(leads, len(self.texts.data)))
         found, values = windows(line[inside], self.texts.characters(leads[inside], sizes[inside]), CHARS)
         lines = line[inside][found]

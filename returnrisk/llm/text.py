@@ -82,21 +82,26 @@ class Texts:
         return np.diff(sums[self.limits])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Hash of each span of bytes, whatever its place: eight bytes at a time, all spans at once."""
+        """Hash of each span of bytes, whatever its place: a sum over its blocks of eight bytes."""
         left = ends - starts
-        value = mix(left.astype(np.uint64) + np.uint64(MULTIPLIER))
-        going, at = None, starts
-        while len(at):
-            block = self._eights[at] & _KEEP[np.minimum(left, 8)]
-            if going is None:
-                value = mix(value ^ block)
-                going = np.flatnonzero(left > 8)
-                at, left = at[going] + 8, left[going] - 8
-            else:
-                value[going] = mix(value[going] * np.uint64(MULTIPLIER) ^ block)
-                more = left > 8
-                going, at, left = going[more], at[more] + 8, left[more] - 8
-        return value
+        value = mix(left.astype(np.uint64))
+        going, at, block = np.arange(len(starts)), starts, 0
+        while len(going) and block < 4:
+            value[going] += self._block(at, left, block)
+            more = left > 8
+            going, at, left, block = going[more], at[more] + 8, left[more] - 8, block + 1
+        if len(going):
+            blocks = -(-left // 8)
+            first = np.cumsum(blocks) - blocks
+            within = np.arange(blocks.sum()) - np.repeat(first, blocks)
+            at, left = np.repeat(at, blocks) + 8 * within, np.repeat(left, blocks) - 8 * within
+            value[going] += np.add.reduceat(self._block(at, left, within + block), first)
+        return mix(value)
+
+    def _block(self, at: np.ndarray, left: np.ndarray, number: np.ndarray | int) -> np.ndarray:
+        """Up to eight bytes and their place in the span, mixed."""
+        place = np.asarray(number + 1).astype(np.uint64) * np.uint64(MULTIPLIER)
+        return mix((self._eights[at] & _KEEP[np.minimum(left, 8)]) + place)
 
     def characters(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One number for each character, given the place and size of its bytes."""

@@ -30,9 +30,9 @@ from returnrisk.llm.text import pieces
 
 #: Contractions, words, numbers, other signs and white space; a leading space belongs to the word.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 300_000
-CACHED_STRETCHES = 700_000
-CACHED_ARCS = 500_000
+CACHED_WORDS = 150_000
+CACHED_STRETCHES = 350_000
+CACHED_ARCS = 250_000
 _SHIFT = 32
 
 
