@@ -60,35 +60,40 @@ class Lines:
         return lines, values
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         lines = Lines(Texts(piece.column("text")))
-        n = len(lines.rows)
-        owner, values = lines.shingles()
-        keys = np.sort(owner.astype(np.uint64) << np.uint64(40) | values >> np.uint64(24))
-        keys = keys[np.append(True, keys[1:] != keys[:-1])] if n else keys
-        owner, values = (keys >> np.uint64(40)).astype(np.int64), (keys & np.uint64((1 << 40) - 1))
-        sizes, first = np.bincount(owner, minlength=n), np.searchsorted(owner, np.arange(n))
-        maps = bitmaps(owner, values, sizes)
-        values = (values >> np.uint64(8)).astype(np.uint32)
-        bands = np.zeros((n, BANDS), np.uint64)
-        for k, factor in enumerate(_FACTORS if n else []):
-            band = bands[:, k // ROWS]
-            band *= np.uint64(MULTIPLIER)
-            band += np.minimum.reduceat(values * factor, first)
-        bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-        limits = np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)
-        yield pa.record_batch(
-            [
-                piece.column("doc_id").take(pa.array(lines.rows)),
-                pa.array(lines.number, pa.int32()),
-                signed(lines.hashes),
-                pa.array(sizes, pa.int32()),
-                maps,
-                pa.ListArray.from_arrays(pa.array(limits), signed(bands.ravel())),
-            ],
-            ["doc_id", "number", "line", "size", "bits", "bands"],
-        )
+        ids = piece.column("doc_id").take(pa.array(lines.rows))
+        yield pa.record_batch([ids, pa.array(lines.number, pa.int32()), signed(lines.hashes)], ["doc_id", "number", "line"])
+
+
+def _signatures(with_bits: bool):
+    """Hash, number of shingles and bands of each line, and on request the bitmap of its shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            lines = Lines(Texts(piece.column("text")))
+            n = len(lines.rows)
+            owner, values = lines.shingles()
+            keys = np.sort(owner.astype(np.uint64) << np.uint64(40) | values >> np.uint64(24))
+            keys = keys[np.append(True, keys[1:] != keys[:-1])] if n else keys
+            owner, values = (keys >> np.uint64(40)).astype(np.int64), (keys & np.uint64((1 << 40) - 1))
+            sizes, first = np.bincount(owner, minlength=n), np.searchsorted(owner, np.arange(n))
+            short = (values >> np.uint64(8)).astype(np.uint32)
+            bands = np.zeros((n, BANDS), np.uint64)
+            for k, factor in enumerate(_FACTORS if n else []):
+                band = bands[:, k // ROWS]
+                band *= np.uint64(MULTIPLIER)
+                band += np.minimum.reduceat(short * factor, first)
+            bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+            limits = pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32))
+            columns = [signed(lines.hashes), pa.array(sizes), pa.ListArray.from_arrays(limits, signed(bands.ravel()))]
+            names = ["line", "size", "bands"]
+            if with_bits:
+                columns, names = [*columns, bitmaps(owner, values, sizes)], [*names, "bits"]
+            yield pa.record_batch(columns, names)
+
+    return run
 
 
 def _neighbours(lines: DataFrame) -> DataFrame:
@@ -110,12 +115,16 @@ def _neighbours(lines: DataFrame) -> DataFrame:
     return saved(shuffled.mapInArrow(meet, "a long, b long").distinct())
 
 
-def _left_over(lines: DataFrame) -> DataFrame:
+def _left_over(texts: DataFrame, roots: DataFrame) -> DataFrame:
     """Every pair of lines that share a band but not a root, unless their bitmaps rule it out."""
-    tiles = lines.select("line", "root", F.explode("bands").alias("tile"))
-    mixed = tiles.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    sets = lines.select("line", F.col("line").alias("id"), F.col("size").cast("long").alias("n"), "bits")
-    rows = tiles.join(mixed.select("tile"), "tile").join(sets, "line").select("tile", "id", "n", "root", "bits")
+    signed_ = texts.select(F.col("words").alias("text")).mapInArrow(
+        _signatures(with_bits=True), "line long, size long, bands array<long>, bits binary"
+    )
+    joined = signed_.join(roots, F.col("line") == F.col("node"), "left")
+    rows = joined.select(
+        F.col("line").alias("id"), F.col("size").alias("n"), F.coalesce("root", "line").alias("root"), "bits",
+        F.explode("bands").alias("tile"),
+    )
     return bounded_pairs(rows, round(100 * SIMILAR), every=True)
 
 
@@ -179,19 +188,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller document id, then a smaller line number.
     """
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    uses = saved(known.mapInArrow(_signatures, "doc_id long, number int, line long, size int, bits binary, bands array<long>"))
-    place = F.struct("doc_id", "number")
-    lines = saved(uses.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("bands").alias("bands")))
-
-    near = _neighbours(lines)
+    uses = saved(known.mapInArrow(_places, "doc_id long, number int, line long"))
+    lines = known.select("text").mapInArrow(_signatures(with_bits=False), "line long, size long, bands array<long>")
+    near = _neighbours(lines.groupBy("line").agg(F.first("size").alias("size"), F.first("bands").alias("bands")))
     texts = _line_texts(known, near)
     links = _links(near, texts)
     roots = connected_components(links)
-    joined = lines.join(roots, F.col("line") == F.col("node"), "left").withColumn("root", F.coalesce("root", "line"))
-    rest = _links(_left_over(joined), texts)
+    rest = _links(_left_over(texts, roots), texts)
     if not rest.isEmpty():
         roots = connected_components(links.unionByName(rest))
 
+    place = F.struct("doc_id", "number")
+    lines = uses.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n"))
     grouped = lines.join(roots, F.col("line") == F.col("node"), "left").select("line", F.coalesce("root", "line").alias("root"), "place", "n")
     first = grouped.groupBy("root").agg(F.min("place").alias("first"), F.sum("n").alias("total")).where("total > 1")
     copies = uses.select("doc_id", "number", "line").join(grouped.select("line", "root").join(first, "root"), "line")
