@@ -20,6 +20,8 @@ from returnrisk.llm import (
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table.  Texts can be long, so the session hands them to Python a thousand rows at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

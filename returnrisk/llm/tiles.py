@@ -7,21 +7,28 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+#: Batches are gathered to this size, since many small ones cost more than the comparisons.
+LEAST_ROWS = 20_000
 Test = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Cut sorted batches between tiles; a tile that the next batch may continue waits for it."""
     held: list[pa.RecordBatch] = []
+    least = LEAST_ROWS
     for batch in batches:
         if not batch.num_rows:
             continue
-        tiles = batch.column("tile").to_numpy()
+        held.append(batch)
+        if sum(b.num_rows for b in held) < least:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        tiles = table.column("tile").to_numpy()
         cut = int(np.searchsorted(tiles, tiles[-1]))
-        if cut or (held and held[-1].column("tile")[-1].as_py() != tiles[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
-            held = []
-        held.append(batch.slice(cut))
+        if cut:
+            yield table.slice(0, cut).combine_chunks()
+        held = table.slice(cut).to_batches()
+        least = max(LEAST_ROWS, 2 * (len(table) - cut))
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
 
