@@ -25,6 +25,7 @@ CHARS = 9
 SIMILAR = 0.8
 #: Lines of similarity 0.8 share none of 10 bands of 3 min-hashes once in 1,300 pairs.
 BANDS, ROWS = 10, 3
+BITS_PER_SHINGLE = 4
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
 
@@ -90,7 +91,7 @@ def _signatures(with_bits: bool):
             columns = [signed(lines.hashes), pa.array(sizes), pa.ListArray.from_arrays(limits, signed(bands.ravel()))]
             names = ["line", "size", "bands"]
             if with_bits:
-                columns, names = [*columns, bitmaps(owner, values, sizes)], [*names, "bits"]
+                columns, names = [*columns, bitmaps(owner, values, sizes, BITS_PER_SHINGLE)], [*names, "bits"]
             yield pa.record_batch(columns, names)
 
     return run

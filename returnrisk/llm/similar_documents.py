@@ -42,12 +42,13 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct(*map(np.concatenate, zip(*found)))
 
 
-def bitmaps(rows: np.ndarray, values: np.ndarray, size: np.ndarray) -> pa.Array:
-    """One bitmap per set of distinct values, a power of two and at least one bit per value wide.
+def bitmaps(rows: np.ndarray, values: np.ndarray, size: np.ndarray, spread: int = 1) -> pa.Array:
+    """One bitmap per set of distinct values, a power of two and at least ``spread`` bits per value wide.
 
-    A bit tells whether an odd number of values fell on it.
+    A bit tells whether an odd number of values fell on it.  Wider maps bound
+    the overlap of two sets more closely.
     """
-    width = np.where(size > 0, np.maximum(64, 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64)), 0)
+    width = np.where(size > 0, np.maximum(64, 1 << np.ceil(np.log2(np.maximum(size * spread, 1))).astype(np.int64)), 0)
     base = np.concatenate([[0], np.cumsum(width)])
     places = base[rows] + (values.astype(np.int64) & (width[rows] - 1))
     bits = np.packbits((np.bincount(places, minlength=base[-1]) & 1).astype(np.uint8), bitorder="little")
