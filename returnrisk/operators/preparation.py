@@ -22,8 +22,9 @@ def require_columns(columns: Sequence[str], wanted: Sequence[str] = FEATURES) ->
     return [c for c in wanted if c not in present], LABEL in present
 
 
-def check_columns(df: DataFrame, wanted: Sequence[str] = FEATURES) -> None:
-    missing, _ = require_columns(df.columns, wanted)
+def check_columns(columns: Sequence[str], wanted: Sequence[str] = FEATURES) -> None:
+    """Stop with the names of missing features."""
+    missing, _ = require_columns(columns, wanted)
     if missing:
         raise ValueError(f"missing model features: {', '.join(missing)}")
 

@@ -20,7 +20,7 @@ def score(df: DataFrame, bundle: Bundle) -> DataFrame:
     A row-wise transform with no shuffle: filling, assembling and tree
     evaluation all run inside each partition.
     """
-    check_columns(df, FEATURES)
+    check_columns(df.columns, FEATURES)
     out = bundle.model.transform(df)
     return out.select(*df.columns, vector_to_array(F.col("_probability"))[1].alias("fraud_probability"))
 

@@ -27,7 +27,8 @@ from returnrisk.operators import training as tr
 from returnrisk.operators.features import feature_table, high_value_flag, high_value_threshold as hv_threshold
 from returnrisk.sources import export, storage, upload
 from returnrisk.sources.bundle import Bundle, load_bundle, save_bundle, scoring_model
-from returnrisk.sources.tables import read_table
+from returnrisk.sources.schemas import SCHEMAS
+from returnrisk.sources.tables import MissingSourceError, read_table, stored_columns
 from returnrisk.streaming import requests as streams
 
 log = logging.getLogger("returnrisk")
@@ -324,7 +325,11 @@ def _upload(spark, data_dir):
 
 
 def read_score_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted upload rows; rejected ones are written beside them, and both are counted in the log."""
     accepted, rejected = _upload(spark, data_dir)
+    path = storage.work_path(spark, "rejected_uploads", _digest(data_dir))
+    rejected.write.mode("overwrite").parquet(path)
+    log.info("accepted: %d, rejected: %d (at %s)", accepted.count(), spark.read.parquet(path).count(), path)
     return accepted
 
 
@@ -342,8 +347,7 @@ def feature_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def required_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    columns = _t(spark, data_dir, "score_requests").columns
-    missing, has_labels = prep.require_columns(columns)
+    missing, has_labels = prep.require_columns(stored_columns(spark, data_dir, "score_requests"))
     return spark.createDataFrame([(missing, has_labels)], "missing array<string>, has_labels boolean")
 
 
@@ -475,11 +479,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_path(spark: SparkSession, data_dir: str) -> str:
-    return storage.work_path(spark, "bundles", _digest(data_dir))
-
-
-# Bundles saved by this process, by (checkpoint folder, data folder).
-_TRAINED: dict[str, str] = {}
+    """Where the model for these tables lies; new or rewritten part files give another place."""
+    tables = ("transactions", "customers", "model_data")
+    files = sorted(f for t in tables for f in spark.read.parquet(f"{data_dir.rstrip('/')}/{t}.parquet").inputFiles())
+    return storage.work_path(spark, "bundles", _digest("\n".join([data_dir.rstrip("/"), *files])))
 
 
 def train_and_save(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -490,19 +493,19 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str | None = None)
     bundle = Bundle(scoring_model(fitted, medians), list(MODEL_INPUTS), medians, cutoff)
     target = path or bundle_path(spark, data_dir)
     save_bundle(spark, target, bundle)
-    _TRAINED[f"{storage.checkpoint_root(spark)}|{data_dir}"] = target
     scored = tr._scored(fitted, prepared.where(F.col("split") == "test")).withColumn("model", F.lit("random_forest"))
     return ev.model_metrics(scored, ["model"], score="probability").select(*METRIC_COLUMNS)
 
 
 def trained_bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    """The bundle of :func:`train_and_save` for this data, trained once per process."""
-    key = f"{storage.checkpoint_root(spark)}|{data_dir}"
-    if key not in _TRAINED:
-        path = storage.fresh_path(spark, "bundles", _digest(data_dir))
-        train_and_save(spark, data_dir, path).collect()
-        _TRAINED[key] = path
-    return load_bundle(spark, _TRAINED[key])
+    """The bundle that :func:`train_and_save` left for these tables, in this session or an earlier one; else a new one."""
+    path = bundle_path(spark, data_dir)
+    try:
+        return load_bundle(spark, path)
+    except MissingSourceError:
+        log.info("no bundle at %s; training one", path)
+    train_and_save(spark, data_dir, path)
+    return load_bundle(spark, path)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:
@@ -520,12 +523,19 @@ def score_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score_upload_rows(spark, data_dir, bundle, threshold=DECISION_THRESHOLD) -> DataFrame:
+    prep.check_columns(stored_columns(spark, data_dir, "score_requests"))
     accepted, _ = _upload(spark, data_dir)
-    prep.check_columns(accepted, FEATURES)
     scored = sc.score(accepted, bundle)
     return scored.withColumn("fraud_prediction", ev.decide(F.col("fraud_probability"), threshold))
 
 
+def _report(table: DataFrame, data_dir: str, name: str) -> None:
+    """Write a report on an upload, replacing an earlier one."""
+    path = storage.work_path(table.sparkSession, "reports", _digest(data_dir), name)
+    table.coalesce(1).write.mode("overwrite").parquet(path)
+    log.info("%s: %s", name, path)
+
+
 def score_upload(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Score uploaded requests; report overview, labelled metrics, sweep, histogram; export flagged rows."""
     bundle = trained_bundle(spark, data_dir)
@@ -534,10 +544,13 @@ def score_upload(spark: SparkSession, data_dir: str, threshold: float = DECISION
     labelled = scored.where(F.col("return_fraud").isNotNull())
     if labelled.limit(1).count():
         log.info("labelled metrics: %s", upload_metrics(scored).first().asDict())
-        ev.threshold_sweep(labelled.select(F.col("return_fraud").alias("label"), F.col("fraud_probability").alias("score"))).collect()
-    sc.score_histogram(scored).collect()
+        pairs = labelled.select(F.col("return_fraud").alias("label"), F.col("fraud_probability").alias("score"))
+        _report(ev.threshold_sweep(pairs), data_dir, "threshold_sweep")
+    _report(sc.score_histogram(scored), data_dir, "score_histogram")
     log.info("top features: %s", tr.feature_importance(bundle.model, MODEL_INPUTS, 10))
-    queue = sc.high_risk_queue(scored, threshold, True, threshold, columns=("return_fraud",))
+    own = {*KEY, "fraud_probability", "fraud_prediction"}
+    rest = [c for c in scored.columns if c not in own]
+    queue = sc.high_risk_queue(scored, threshold, True, threshold, columns=rest, features=())
     export.export_csv(queue, storage.work_path(spark, "exports", _digest(data_dir), "upload"), threshold)
     return scored
 
@@ -567,21 +580,30 @@ def labelled_upload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark, name):
-    base = storage.fresh_path(spark, "streams", name)
+def _stream_paths(spark, data_dir, name):
+    """Output and progress of a stream over these tables; a later run resumes there."""
+    base = storage.work_path(spark, "streams", name, _digest(data_dir))
     return {k: f"{base}/{k}" for k in ("out", "quarantine", "checkpoint")}
 
 
+def _empty_scores(spark: SparkSession) -> DataFrame:
+    accepted, _ = upload.read_score_upload(spark.createDataFrame([], SCHEMAS["score_requests"]))
+    return accepted.select(
+        *upload.PARSED_COLUMNS, F.lit(None).cast("double").alias("fraud_probability"), F.lit(None).cast("int").alias("fraud_prediction")
+    )
+
+
 def score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = trained_bundle(spark, data_dir)
-    p = _stream_paths(spark, "score_arrivals")
+    p = _stream_paths(spark, data_dir, "score_arrivals")
     streams.score_arrivals(streams.request_stream(spark, data_dir), bundle, p["out"], p["quarantine"], p["checkpoint"])
-    return streams.read_output(spark, p["out"], streams.SCORED_COLUMNS)
+    out = streams.read_output(spark, p["out"], streams.SCORED_COLUMNS)
+    return _empty_scores(spark) if out is None else out
 
 
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     bundle = trained_bundle(spark, data_dir)
-    p = _stream_paths(spark, "alerts")
+    p = _stream_paths(spark, data_dir, "alerts")
     streams.stream_high_risk_alerts(streams.request_stream(spark, data_dir), bundle, p["out"], p["checkpoint"], threshold)
     out = streams.read_output(spark, p["out"], streams.ALERT_COLUMNS)
     if out is None:
@@ -596,7 +618,7 @@ ALERT_SCHEMA = (
 
 
 def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _stream_paths(spark, "validation")
+    p = _stream_paths(spark, data_dir, "validation")
     streams.stream_upload_validation(streams.request_stream(spark, data_dir), p["quarantine"], p["checkpoint"])
     out = streams.read_output(spark, p["quarantine"], ["request_id", "received_at", "field", "raw_value", "reason"])
     if out is None:
@@ -608,9 +630,10 @@ def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintain_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = trained_bundle(spark, data_dir)
-    p = _stream_paths(spark, "latest")
+    p = _stream_paths(spark, data_dir, "latest")
     streams.maintain_latest_scores(streams.request_stream(spark, data_dir), bundle, p["out"], p["checkpoint"])
-    return streams.latest_scores(spark, p["out"])
+    out = streams.latest_scores(spark, p["out"])
+    return _empty_scores(spark) if out is None else out
 
 
 # ---------------------------------------------------------------- command line

@@ -51,9 +51,9 @@ def read_table(
     try:
         if source_type in FILE_TYPES:
             path = f"{location.rstrip('/')}/{name}.{source_type}"
-            reader = spark.read.schema(schema).options(**options)
-            if source_type == "csv":
-                reader = reader.option("header", "true")
+            reader = spark.read.options(**options)
+            # CSV columns are matched by the names in the header; a declared schema would match them by place.
+            reader = reader.option("header", "true") if source_type == "csv" else reader.schema(schema)
             df = reader.format(source_type).load(path)
         elif source_type == "table":
             full = f"{location}.{name}" if location else name
@@ -66,6 +66,9 @@ def read_table(
                 .options(**options)
                 .load()
             )
+        missing = [f.name for f in schema.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"table {name!r} at {location!r} lacks columns: {', '.join(missing)}")
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "TABLE_OR_VIEW_NOT_FOUND" in str(err):
@@ -74,6 +77,11 @@ def read_table(
     return _nan_as_null(df)
 
 
+def stored_columns(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The column names that a Parquet table really has; reads no rows."""
+    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").columns
+
+
 def _nan_as_null(df: DataFrame) -> DataFrame:
     doubles = {f.name for f in df.schema.fields if f.dataType.typeName() == "double"}
     if not doubles:

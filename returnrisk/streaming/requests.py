@@ -28,14 +28,17 @@ SCORED_COLUMNS = (*PARSED_COLUMNS, "fraud_probability", "fraud_prediction")
 ALERT_COLUMNS = ("request_id", "received_at", "retailer_id", "transaction_id", "item_id", "fraud_probability")
 
 
-def request_stream(spark: SparkSession, folder: str, file_glob: str = "score_requests*", max_files: int = 1) -> DataFrame:
-    """Score requests arriving as Parquet files in ``folder``, oldest first."""
-    return (
-        spark.readStream.schema(SCORE_REQUESTS)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def request_stream(spark: SparkSession, folder: str, tables: str = "score_requests*", max_files: int | None = None) -> DataFrame:
+    """Score requests arriving as Parquet in ``folder``, oldest first.
+
+    A match of ``tables`` may be one file or a folder of part files.
+    ``max_files`` limits how many files a micro-batch takes; by default it
+    takes all that wait.
+    """
+    reader = spark.readStream.schema(SCORE_REQUESTS)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{tables}")
 
 
 def _sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
