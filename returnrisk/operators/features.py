@@ -39,7 +39,7 @@ def high_value_threshold(
         q = model_data.agg(F.percentile_approx(amount, k / m, accuracy)).first()[0]
         return n, q
     values = model_data.select(F.lit("amount").alias("target"), amount.alias("value"))
-    return n, kth_smallest(values, {"amount": [k]}, sizes={"amount": m})[("amount", k)]
+    return n, kth_smallest(values, {"amount": [k]})[("amount", k)]
 
 
 def high_value_flag(amount: Column, cutoff: float | None) -> Column:

@@ -16,13 +16,15 @@ All are differences of cumulative counts along the customer's timeline,
 computed by :func:`returnrisk.operators.trailing.cumulative_at` without any
 self-join or pair listing.  Distinct transactions are counted as
 "transactions whose first true item is at or before hi" minus "transactions
-whose last true item is before lo", which is exact whenever a transaction's
-items lie closer together than the shortest band (90 days); the ledger's
-items of one transaction are seconds apart.
+whose last true item is before lo".  That also counts a transaction with items
+on both sides of the band and none in it; such gaps between two successive
+items go into the timeline as corrections.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,11 +59,14 @@ def history_features(
     bucket_micros: int = MICROS_PER_DAY,
     history_days: int = HISTORY_DAYS,
     recent_days: int = RECENT_DAYS,
+    columns: Sequence[str] = HISTORY_COLUMNS,
 ) -> DataFrame:
     """History features for every returned item that has a customer and a time.
 
-    Columns: retailer_id, transaction_id, item_id and :data:`HISTORY_COLUMNS`.
-    Returned items missing here have empty history (0 and NULLs).
+    Columns: retailer_id, transaction_id, item_id and those of
+    :data:`HISTORY_COLUMNS` named in ``columns``; only the timelines and
+    probes that these need are built.  Returned items missing here have empty
+    history (0 and NULLs).
     """
     year = history_days * MICROS_PER_DAY
     recent = recent_days * MICROS_PER_DAY
@@ -80,6 +85,7 @@ def history_features(
         "ts",
         (order_key == F.min(order_key).over(txn)).cast("long").alias("n_first"),
         (order_key == F.max(order_key).over(txn)).cast("long").alias("n_last"),
+        F.lead("ts").over(txn.orderBy("ts", "item_id")).alias("next_ts"),
     )
 
     # All lookups run in one pass over one timeline table.  Timelines are
@@ -89,23 +95,33 @@ def history_features(
     one, zero, none = F.lit(1).cast("long"), F.lit(0).cast("long"), F.lit(None).cast("long")
     t = F.col("ts")
 
-    def lane(kind, item, ts, n_item, n_first, n_last, latest, neg_ts, n_same):
+    # Bands of history by age: (name, oldest, newest).  A gap between two items
+    # of a transaction spans a band from the time that the earlier item leaves
+    # it until the later one enters; the lookup just before t reads the sum.
+    bands = [("gap_all", year, 1), ("gap_recent", recent, 1), ("gap_older", year, recent + 1)]
+    oldest = "days_since_last_return" in columns
+    repeats = "item_repeat_return_ratio" in columns
+    by_age = "return_acceleration" in columns
+
+    def lane(kind, item, ts, **values):
+        sums = ["n_item", "n_first", "n_last", "n_same", *(name for name, _, _ in bands)]
         return F.struct(
             F.lit(kind).alias("lane_kind"), item.alias("lane_item"), ts.alias("ts"),
-            n_item.alias("n_item"), n_first.alias("n_first"), n_last.alias("n_last"),
-            latest.alias("latest"), neg_ts.alias("neg_ts"), n_same.alias("n_same"),
+            *(values.get(c, zero).alias(c) for c in sums),
+            *(values.get(c, none).alias(c) for c in ("latest", "neg_ts")),
         )
 
-    timeline = marked.select(
-        *GROUP,
-        F.explode(
-            F.array(
-                lane(0, zero, t, one, F.col("n_first"), F.col("n_last"), t, none, zero),
-                lane(1, zero, -t, zero, zero, zero, none, -t, zero),
-                lane(2, F.col("item_id"), t, zero, zero, zero, none, none, one),
-            )
-        ).alias("e"),
-    ).select(*GROUP, "e.*")
+    lanes = [lane(0, zero, t, n_item=one, n_first=F.col("n_first"), n_last=F.col("n_last"), latest=t)]
+    if oldest:
+        lanes.append(lane(1, zero, -t, neg_ts=-t))
+    if repeats:
+        lanes.append(lane(2, F.col("item_id"), t, n_same=one))
+    gaps = []
+    for name, old, new in bands:
+        leaves, enters = t + old, F.col("next_ts") + new - 1
+        gaps += [lane(0, zero, F.when(leaves < enters, at), **{name: n}) for at, n in ((leaves, one), (enters, -one))]
+    spanning = F.filter(F.array(*gaps), lambda e: e["ts"].isNotNull())
+    timeline = marked.select(*GROUP, F.explode(F.concat(F.array(*lanes), spanning)).alias("e")).select(*GROUP, "e.*")
 
     def probe(kind, item, at, tag):
         return F.struct(
@@ -113,27 +129,25 @@ def history_features(
         )
 
     item = F.col("item_id")
+    lookups = [probe(0, zero, t - 1, 1), probe(0, zero, t - year - 1, 3)]
+    if by_age:
+        lookups.append(probe(0, zero, t - recent - 1, 2))
+    if oldest:
+        lookups.append(probe(1, zero, -(t - year), 4))
+    if repeats:
+        lookups += [probe(2, item, t - 1, 5), probe(2, item, t - year - 1, 6)]
     probes = rows.select(
         *GROUP,
         "transaction_id",
         "item_id",
         F.col("ts").alias("_t0"),
-        F.explode(
-            F.array(
-                probe(0, zero, t - 1, 1),
-                probe(0, zero, t - recent - 1, 2),
-                probe(0, zero, t - year - 1, 3),
-                probe(1, zero, -(t - year), 4),
-                probe(2, item, t - 1, 5),
-                probe(2, item, t - year - 1, 6),
-            )
-        ).alias("p"),
+        F.explode(F.array(*lookups)).alias("p"),
     ).select(*GROUP, "p.lane_kind", "p.lane_item", "p.ts", "transaction_id", "item_id", "_t0", "p.probe")
     got = cumulative_at(
         timeline,
         probes,
         [*GROUP, "lane_kind", "lane_item"],
-        sums=["n_item", "n_first", "n_last", "n_same"],
+        sums=["n_item", "n_first", "n_last", "n_same", *(name for name, _, _ in bands)],
         maxes=["latest", "neg_ts"],
         bucket_micros=bucket_micros,
     )
@@ -144,9 +158,9 @@ def history_features(
     wide = got.groupBy(*ROW_KEY).agg(
         F.max("_t0").alias("ts"),
         (at(1, "n_item") - at(3, "n_item")).alias("num_true_ret"),
-        (at(1, "n_first") - at(3, "n_last")).alias("_txns"),
-        (at(1, "n_first") - at(2, "n_last")).alias("_recent"),
-        (at(2, "n_first") - at(3, "n_last")).alias("_older"),
+        (at(1, "n_first") - at(3, "n_last") - at(1, "gap_all")).alias("_txns"),
+        (at(1, "n_first") - at(2, "n_last") - at(1, "gap_recent")).alias("_recent"),
+        (at(2, "n_first") - at(3, "n_last") - at(1, "gap_older")).alias("_older"),
         (at(5, "n_same") - at(6, "n_same")).alias("_same_item"),
         at(1, "latest").alias("_latest"),
         (-at(4, "neg_ts")).alias("_earliest"),
@@ -165,22 +179,23 @@ def history_features(
             F.try_divide(F.col("_recent").cast("double"), F.when(F.col("_older") > 0, F.col("_older")).cast("double"))
             - 1
         ).alias("return_acceleration"),
-    )
+    ).select(*ROW_KEY, *columns)
 
 
-def history_for_all_returns(transactions: DataFrame, customers: DataFrame, **kw) -> DataFrame:
-    """History features for every returned item in the ledger.
+def history_for_all_returns(
+    transactions: DataFrame, customers: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS, **kw
+) -> DataFrame:
+    """History features, those named in ``columns``, for every returned item in the ledger.
 
     Items without a customer or time get 0 and NULLs.
     """
     from returnrisk.operators.ledger import return_rows
 
-    feats = history_features(transactions, customers, **kw)
+    feats = history_features(transactions, customers, columns=columns, **kw)
     keys = return_rows(transactions).select(*ROW_KEY)
     return keys.join(feats, ROW_KEY, "left").select(
         *ROW_KEY,
-        F.coalesce(F.col("num_true_ret"), F.lit(0).cast("long")).alias("num_true_ret"),
-        *[c for c in HISTORY_COLUMNS if c != "num_true_ret"],
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) if c == "num_true_ret" else F.col(c) for c in columns),
     )
 
 

@@ -57,7 +57,9 @@ def return_purchase_links(returns: DataFrame, purchases: DataFrame) -> DataFrame
     """Link each return row to the purchase its ``orig_transaction_id`` names.
 
     Joins on retailer and transaction only (neither item nor customer), and
-    against one row per purchase transaction, so there is no fan-out.
+    against one row per purchase transaction, so there is no fan-out.  Returns
+    without a link match nothing; their own transaction number spreads them
+    over the tasks.
     """
     p = purchases.select(
         F.col("retailer_id").alias("_p_retailer"),
@@ -65,10 +67,12 @@ def return_purchase_links(returns: DataFrame, purchases: DataFrame) -> DataFrame
         "purchase_time",
         F.lit(True).alias("_found"),
     )
+    link = F.col("orig_transaction_id")
     joined = returns.join(
         p,
         (F.col("retailer_id") == F.col("_p_retailer"))
-        & (F.col("orig_transaction_id") == F.col("_p_txn")),
+        & (F.coalesce(link, F.col("transaction_id")) == F.col("_p_txn"))
+        & link.isNotNull(),
         "left",
     )
     return joined.select(

@@ -1,158 +1,45 @@
-"""Exact and approximate order statistics without a single-task merge.
+"""Exact order statistics without a single-task merge.
 
 Spark's exact ``median``/``percentile`` aggregates merge every distinct value
-into one task.  ``kth_smallest`` instead narrows each requested rank by
-bracketing: a mergeable quantile sketch proposes up to 63 cut points, one
-counting pass finds which interval holds the rank, and the search repeats
-inside that interval.  Once a candidate interval holds at most
-``exact_limit`` values, a window over that bounded set picks the exact
-value.  Every pass is a scan with a partial aggregate, and Spark's driver only
-ever receives per-interval counts.
+into one task.  ``kth_smallest`` counts the distinct values, sorts the counts
+over all tasks by range, and looks for each rank only in the range that holds it.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SPLITS = [i / 64 for i in range(1, 64)]
-
 
 def kth_smallest(
-    values: DataFrame,
-    ranks: Mapping[str, Sequence[int]],
-    target: str = "target",
-    value: str = "value",
-    exact_limit: int = 200_000,
-    accuracy: int = 10_000,
-    max_rounds: int = 64,
-    sizes: Mapping[str, int] | None = None,
+    values: DataFrame, ranks: Mapping[str, Sequence[int]], target: str = "target", value: str = "value"
 ) -> dict[tuple[str, int], float]:
     """The k-th smallest non-NULL ``value`` of each ``target``.
 
     ``values`` is a long table of (target, value) rows; ``ranks`` maps a
     target to the 1-based ranks wanted.  Ranks must lie within 1..m, where
     m is the target's non-NULL count.  Returns {(target, k): value}.
-    ``sizes`` (the non-NULL count per target), when known, lets targets
-    that already fit ``exact_limit`` skip the sketch round.
     """
-    spark = values.sparkSession
-    data = values.select(F.col(target).cast("string").alias("_target"), F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    # Every round rescans the values, so keep them for the search.
-    data = data.persist()
-    # state: sid -> [target, requested k, k within interval, lo, hi, hi_inclusive]
-    state = {}
-    for t, ks in ranks.items():
-        for k in ks:
-            state[len(state)] = [t, int(k), int(k), None, None, True]
-    result: dict[tuple[str, int], float] = {}
-
-    if sizes is not None:
-        small = [sid for sid, st in state.items() if sizes.get(st[0], exact_limit + 1) <= exact_limit]
-        if small:
-            cand = _candidates(spark, data, {sid: state[sid] for sid in small})
-            for sid, v in _pick_exact(cand, {sid: state[sid][2] for sid in small}).items():
-                result[(state[sid][0], state[sid][1])] = v
-                del state[sid]
-
-    for _ in range(max_rounds):
-        if not state:
-            break
-        cand = _candidates(spark, data, state)
-        stats = {
-            r["_sid"]: r
-            for r in cand.groupBy("_sid")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.min("_v").alias("lo"),
-                F.max("_v").alias("hi"),
-                F.percentile_approx("_v", _SPLITS, accuracy).alias("q"),
-            )
-            .collect()
-        }
-        exact, split = [], {}
-        for sid, (t, k0, _k, _lo, _hi, _inc) in list(state.items()):
-            s = stats[sid]
-            if s["lo"] == s["hi"]:
-                result[(t, k0)] = s["lo"]
-                del state[sid]
-            elif s["n"] <= exact_limit:
-                exact.append(sid)
-            else:
-                split[sid] = sorted(set(q for q in s["q"] if q is not None))
-        if exact:
-            picked = _pick_exact(cand.where(F.col("_sid").isin(exact)), {s: state[s][2] for s in exact})
-            for sid, v in picked.items():
-                t, k = state[sid][:2]
-                result[(t, k)] = v
-                del state[sid]
-        if split:
-            _narrow(spark, cand.where(F.col("_sid").isin(list(split))), state, split, stats)
-    data.unpersist()
-    if state:
-        raise RuntimeError("order statistic search did not converge")
-    return result
-
-
-def _candidates(spark, data: DataFrame, state: dict) -> DataFrame:
-    rows = [(sid, t, lo, hi, inc) for sid, (t, _k0, _k, lo, hi, inc) in state.items()]
-    bounds = spark.createDataFrame(
-        rows, "_sid int, _target string, _lo double, _hi double, _inc boolean"
-    )
-    v = F.col("_v")
-    keep = (F.col("_lo").isNull() | (v > F.col("_lo"))) & (
-        F.col("_hi").isNull() | F.when(F.col("_inc"), v <= F.col("_hi")).otherwise(v < F.col("_hi"))
+    counts = (
+        values.select(F.col(target).cast("string").alias("_target"), F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy("_target", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    # The bounds table has one row per requested rank, so its size is known.
-    return data.join(F.broadcast(bounds), "_target").where(keep).select("_sid", "_v")
-
-
-def _pick_exact(cand: DataFrame, ks: dict[int, int]) -> dict[int, float]:
-    spark = cand.sparkSession
-    kdf = spark.createDataFrame(list(ks.items()), "_sid int, _k long")
-    counted = cand.groupBy("_sid", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("_sid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    run = counted.withColumn("_cum", F.sum("_c").over(w)).join(F.broadcast(kdf), "_sid")
-    hit = run.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
-    return {r["_sid"]: r["_v"] for r in hit.select("_sid", "_v").collect()}
-
-
-def _narrow(spark, cand: DataFrame, state: dict, split: dict[int, list[float]], stats) -> None:
-    cuts = spark.createDataFrame(list(split.items()), "_sid int, _cuts array<double>")
-    bucketed = cand.join(F.broadcast(cuts), "_sid").select(
-        "_sid",
-        F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"),
-    )
-    counts: dict[int, dict[int, int]] = {}
-    for r in bucketed.groupBy("_sid", "_b").agg(F.count(F.lit(1)).alias("_c")).collect():
-        counts.setdefault(r["_sid"], {})[r["_b"]] = r["_c"]
-    for sid, cut in split.items():
-        t, k0, k, lo, hi, inc = state[sid]
-        before = 0
-        per = counts.get(sid, {})
-        for b in range(len(cut) + 1):
-            c = per.get(b, 0)
-            if before + c >= k:
-                break
-            before += c
-        new_lo = cut[b - 1] if b > 0 else lo
-        new_hi, new_inc = (cut[b], True) if b < len(cut) else (hi, inc)
-        if per.get(b, 0) == stats[sid]["n"]:
-            # No narrowing: the interval is dominated by its top value.
-            top = stats[sid]["hi"]
-            below = cand.where((F.col("_sid") == sid) & (F.col("_v") < top)).count()
-            if k > below:
-                state[sid] = [t, k0, k - below, _below(top), top, True]
-            else:
-                state[sid] = [t, k0, k, lo, top, False]
-            continue
-        state[sid] = [t, k0, k - before, new_lo, new_hi, new_inc]
-
-
-def _below(x: float) -> float:
-    return math.nextafter(x, -math.inf)
+    # The checkpoint fixes which range each value is in.
+    ranges = counts.orderBy("_target", "_v").withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+    # One row per target and range, then one per wanted rank.
+    earlier = Window.partitionBy("_target").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_target", "_range").agg(F.sum("_c").alias("_n"))
+    starts = totals.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    wanted = values.sparkSession.createDataFrame([(t, int(k)) for t, ks in ranks.items() for k in ks], "_target string, _k long")
+    holders = starts.join(F.broadcast(wanted), "_target").where("_k > _before and _k <= _before + _n")
+
+    upto = Window.partitionBy("_target", "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = ranges.join(F.broadcast(holders.drop("_n")), ["_target", "_range"])
+    placed = inside.withColumn("_last", F.col("_before") + F.sum("_c").over(upto))
+    found = placed.where("_k <= _last and _k > _last - _c").select("_target", "_k", "_v")
+    return {(r["_target"], r["_k"]): r["_v"] for r in found.collect()}

@@ -76,7 +76,7 @@ def fit_medians(
     """Median of each column's non-NULL values (mean of the two middle ones
     when their count is even).  A column with no value stops the job.
 
-    Exact medians use the bracketing order-statistic search, so no task
+    Exact medians come from range-sorted value counts, so no task
     collects a whole column; ``approximate`` uses a quantile sketch with
     rank error at most ``m / accuracy``.
     """
@@ -91,7 +91,7 @@ def fit_medians(
     for c in columns:
         m = counts[c]
         ranks[c] = [(m + 1) // 2] if m % 2 else [m // 2, m // 2 + 1]
-    got = kth_smallest(_long(inputs, columns), ranks, sizes=counts)
+    got = kth_smallest(_long(inputs, columns), ranks)
     return {c: sum(got[(c, k)] for k in ranks[c]) / len(ranks[c]) for c in columns}
 
 

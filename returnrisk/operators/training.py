@@ -98,6 +98,15 @@ def _scored(model, rows: DataFrame, threshold: float = DECISION_THRESHOLD) -> Da
     return out.select(*KEY, "label", p.alias("probability"), decide(p, threshold).alias("prediction"))
 
 
+def _laid_out(train: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
+    """The same rows in the same tasks and order, however the table was stored or shuffled before.
+
+    Tree learners draw their samples task by task, so this makes a seed repeatable.
+    """
+    tasks = max(8, -(-train.count() // rows_per_task))
+    return train.repartition(tasks, *KEY).sortWithinPartitions(*KEY, *(c for c in train.columns if c not in KEY))
+
+
 def fit_logistic(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS):
     """Standardise with training statistics, then fit the weighted model."""
     stats = scaling_stats(train, columns)
@@ -115,7 +124,7 @@ def train_logistic(prepared: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -
 
 
 def fit_forest(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, **opts) -> PipelineModel:
-    weighted = train.withColumn("weight", weight_column(class_weights(train)))
+    weighted = _laid_out(train).withColumn("weight", weight_column(class_weights(train)))
     return Pipeline(stages=[_assembler(columns), forest(**opts)]).fit(weighted)
 
 
@@ -126,7 +135,7 @@ def train_forest(prepared: DataFrame, columns: Sequence[str] = MODEL_INPUTS, **o
 
 def fit_boosted(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, **opts) -> PipelineModel:
     _, _, pos_weight = positive_class_weight(train)
-    weighted = train.withColumn("weight", weight_column({1: pos_weight or 1.0}))
+    weighted = _laid_out(train).withColumn("weight", weight_column({1: pos_weight or 1.0}))
     return Pipeline(stages=[_assembler(columns), boosted(**opts)]).fit(weighted)
 
 

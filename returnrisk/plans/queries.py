@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.constants import DECISION_THRESHOLD, FEATURES, KEY, MODEL_INPUTS
+from returnrisk.constants import DECISION_THRESHOLD, KEY, LABEL, MODEL_INPUTS
 from returnrisk.functions.columns import side_by_side
 from returnrisk.operators import evaluation as ev
 from returnrisk.operators import history as hist
@@ -33,8 +33,6 @@ from returnrisk.streaming import requests as streams
 
 log = logging.getLogger("returnrisk")
 
-HISTORY_KEYED = ("retailer_id", "transaction_id", "item_id")
-
 
 def _t(spark, data_dir, name, source_type="parquet"):
     return read_table(spark, data_dir, name, source_type)
@@ -82,28 +80,29 @@ def model_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def _history(spark, data_dir) -> DataFrame:
-    return hist.history_for_all_returns(_t(spark, data_dir, "transactions"), _t(spark, data_dir, "customers"))
+def _history(spark, data_dir, column) -> DataFrame:
+    t, c = _t(spark, data_dir, "transactions"), _t(spark, data_dir, "customers")
+    return hist.history_for_all_returns(t, c, columns=[column])
 
 
 def num_true_ret(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir).select(*HISTORY_KEYED, "num_true_ret")
+    return _history(spark, data_dir, "num_true_ret")
 
 
 def days_since_last_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir).select(*HISTORY_KEYED, "days_since_last_return")
+    return _history(spark, data_dir, "days_since_last_return")
 
 
 def days_since_latest_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir).select(*HISTORY_KEYED, "days_since_latest_return")
+    return _history(spark, data_dir, "days_since_latest_return")
 
 
 def item_repeat_return_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir).select(*HISTORY_KEYED, "item_repeat_return_ratio")
+    return _history(spark, data_dir, "item_repeat_return_ratio")
 
 
 def return_acceleration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir).select(*HISTORY_KEYED, "return_acceleration")
+    return _history(spark, data_dir, "return_acceleration")
 
 
 def num_true_ret_inclusive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,12 +378,17 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.impute(inputs, prep.fit_medians(inputs))
 
 
+def _labels(spark, data_dir) -> DataFrame:
+    """Key and label of each row to model; splits, folds and weights need no features."""
+    return _t(spark, data_dir, "model_data").select(*KEY, F.col(LABEL).alias("label"))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.stratified_split(model_inputs(spark, data_dir)).select(*KEY, "label", "split")
+    return prep.stratified_split(_labels(spark, data_dir)).select(*KEY, "label", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.stratified_folds(model_inputs(spark, data_dir)).select(*KEY, "label", "fold")
+    return prep.stratified_folds(_labels(spark, data_dir)).select(*KEY, "label", "fold")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,14 @@ def test_later_returns_never_change_earlier_rows(ledger, spark):
     full = {(r.retailer_id, r.transaction_id, r.item_id): r for r in history_features(tx, cu).collect()}
     for r in early:
         assert tuple(r) == tuple(full[(r.retailer_id, r.transaction_id, r.item_id)])
+
+
+def test_transaction_with_items_on_both_sides_of_the_window(spark):
+    """Such a transaction has nothing in the window, so it is not history there."""
+    day0 = ts("2020-01-01 12:00:00")
+    rows = [("A", txn, day0 + dt.timedelta(days=d), item, "N", None, 5.0) for txn, d, item in [(1, 0, 10), (1, 400, 11), (2, 380, 12)]]
+    tx = spark.createDataFrame(rows, TRANSACTIONS)
+    cu = spark.createDataFrame([("A", 1, 1), ("A", 2, 1)], CUSTOMERS)
+    got = {r.item_id: r for r in history_features(tx, cu).collect()}
+    assert (got[12].num_true_ret, got[12].item_repeat_return_ratio, got[12].return_acceleration) == (0, None, None)
+    assert (got[11].num_true_ret, got[11].item_repeat_return_ratio, got[11].return_acceleration) == (1, 0.0, None)

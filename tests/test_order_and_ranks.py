@@ -9,16 +9,18 @@ from returnrisk.operators.preparation import stratified_folds, stratified_split
 from returnrisk.operators.ranking import hashed_rank, running_totals, sorted_positions
 
 
-def test_kth_smallest_by_bracketing_matches_sorting(spark):
+def test_kth_smallest_matches_sorting(spark):
     rng = random.Random(7)
     # Long-tailed values with heavy ties, made up for the test.
     values = [round(rng.paretovariate(1.5), 2) for _ in range(3000)] + [5.0] * 800 + [None] * 50
     df = spark.createDataFrame([("x", v) for v in values], "target string, value double")
     clean = sorted(v for v in values if v is not None)
     ranks = [1, 2, 500, 1500, 2000, 3799, len(clean)]
-    got = kth_smallest(df, {"x": ranks}, exact_limit=40)
+    other = df.selectExpr("'y' as target", "-value as value")
+    got = kth_smallest(df.unionByName(other), {"x": ranks, "y": [1, 2]})
     for k in ranks:
         assert got[("x", k)] == clean[k - 1]
+    assert (got[("y", 1)], got[("y", 2)]) == (-clean[-1], -clean[-2])
 
 
 def test_running_totals_match_cumulative_sum(spark):

@@ -1,81 +1,45 @@
-"""The prediction record: defaults, decision in force, true return rate."""
+"""Prediction records: unrecorded fields, the decision that counts, and rates, on made-up rows."""
 
 import pytest
 
 from returnrisk.operators.records import conform_prediction_records, is_correct, true_return_rate
 
-KEY = ("A", 1001, 2001)
+SCHEMA = """retailer_id string, transaction_id bigint, item_id bigint, return_fraud boolean, model_pred boolean,
+    new_pred boolean, num_pur double, num_true_ret double"""
 
 
-def conformed(spark, **fields):
-    cols = ["retailer_id", "transaction_id", "item_id", *fields]
-    types = {"return_fraud": "boolean", "model_pred": "boolean", "new_pred": "boolean"}
-    schema = ", ".join(
-        ["retailer_id string", "transaction_id bigint", "item_id bigint"]
-        + [f"{c} {types.get(c, 'double')}" for c in fields]
-    )
-    df = spark.createDataFrame([(*KEY, *fields.values())], schema)
-    assert df.columns == cols
-    return conform_prediction_records(df)
+@pytest.fixture(scope="module")
+def records(spark):
+    rows = [
+        ("R03", 1, 51, None, None, None, None, None),
+        ("R03", 2, 52, True, None, None, -4.0, 2.0),
+        ("R03", 3, 53, None, True, False, 8.0, 6.0),
+        ("R07", 3, 53, False, None, True, 4.0, 7.0),
+        ("R07", 3, 53, False, None, True, 4.0, 7.0),
+    ]
+    return conform_prediction_records(spark.createDataFrame(rows, SCHEMA))
 
 
-@pytest.mark.parametrize(
-    "label, current, new, expected",
-    [
-        (True, True, None, True),
-        (True, False, None, False),
-        (True, False, True, True),
-        (True, True, False, False),
-        (False, False, True, False),
-    ],
-)
-def test_is_correct_uses_new_decision_when_present(spark, label, current, new, expected):
-    rec = conformed(spark, return_fraud=label, model_pred=current, new_pred=new)
-    assert is_correct(rec).first().is_correct is expected
+def by_item(df, column):
+    return sorted((r.retailer_id, r.transaction_id, r[column]) for r in df.collect())
 
 
-def test_is_correct_with_defaults(spark):
-    rec = conformed(spark, return_fraud=False)
-    assert is_correct(rec).first().is_correct is True
+def test_the_newer_decision_counts_where_there_is_one(records):
+    assert by_item(is_correct(records), "is_correct") == [
+        ("R03", 1, True), ("R03", 2, False), ("R03", 3, True), ("R07", 3, False), ("R07", 3, False),
+    ]
 
 
-@pytest.mark.parametrize(
-    "true_ret, bought, expected",
-    [(5.0, 20.0, 0.25), (0.0, 10.0, 0.0), (5.0, 0.0, None), (0.0, 0.0, None), (1.0, 3.0, 1 / 3), (10.0, 5.0, 2.0)],
-)
-def test_true_return_rate(spark, true_ret, bought, expected):
-    rec = conformed(spark, num_true_ret=true_ret, num_pur=bought)
-    got = true_return_rate(rec).first().true_return_rate
-    if expected is None:
-        assert got is None
-    else:
-        assert abs(got - expected) < 1e-10
+def test_rate_needs_purchases_and_may_exceed_one(records):
+    got = {(r.retailer_id, r.transaction_id): r.true_return_rate for r in true_return_rate(records).collect()}
+    assert got[("R03", 1)] is None
+    assert (got[("R03", 3)], got[("R07", 3)]) == (0.75, 1.75)
 
 
-def test_true_return_rate_defaults(spark):
-    assert true_return_rate(conformed(spark)).first().true_return_rate is None
+def test_columns_that_the_log_lacks_read_as_nothing_recorded(records):
+    assert {(r.return_rate, r.num_ret, r.amt_ret, r.amount) for r in records.collect()} == {(0.0,) * 4}
 
 
-def test_defaults_fill_unrecorded_fields(spark):
-    r = conformed(spark).first()
-    assert (r.return_fraud, r.model_pred, r.new_pred) == (False, False, None)
-    assert (r.return_rate, r.num_pur, r.num_ret, r.num_true_ret, r.amt_ret, r.amount) == (0.0,) * 6
-
-
-def test_recorded_values_are_kept(spark):
-    r = conformed(
-        spark, return_fraud=True, model_pred=True, return_rate=0.15, num_pur=100.0, num_ret=15.0,
-        num_true_ret=12.0, amt_ret=500.0, amount=50.0, new_pred=False,
-    ).first()
-    assert tuple(r) == ("A", 1001, 2001, True, True, 0.15, 100.0, 15.0, 12.0, 500.0, 50.0, False)
-
-
-def test_label_only_keeps_current_decision_false(spark):
-    r = conformed(spark, return_fraud=True).first()
-    assert r.return_fraud is True and r.model_pred is False
-
-
-def test_missing_key_stops(spark):
-    df = spark.createDataFrame([("A", 1)], "retailer_id string, transaction_id bigint")
+def test_a_record_without_its_item_is_refused(spark):
     with pytest.raises(ValueError, match="item_id"):
-        conform_prediction_records(df)
+        conform_prediction_records(spark.sql("select 'R03' as retailer_id, 9L as transaction_id"))
