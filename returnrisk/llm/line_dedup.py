@@ -18,7 +18,7 @@ from returnrisk.llm.bit_table import BitTable
 from returnrisk.llm.components import connected_components
 from returnrisk.llm.similar_documents import bitmaps, bounded_pairs, overlap
 from returnrisk.llm.storage import saved
-from returnrisk.llm.text import MULTIPLIER, ROW_BITS, Texts, distinct, mix, pieces, separators, signed, windows
+from returnrisk.llm.text import MULTIPLIER, ROW_BITS, Texts, distinct, mix, pieces, separators, signed
 from returnrisk.llm.tiles import ordered, pairs, whole_tiles
 
 CHARS = 9
@@ -26,6 +26,9 @@ SIMILAR = 0.8
 #: Lines of similarity 0.8 share none of 10 bands of 3 min-hashes once in 1,300 pairs.
 BANDS, ROWS = 10, 3
 BITS_PER_SHINGLE = 4
+#: Bands are columns, not an array, so that Spark can group lines by hashing rather than sorting.
+_BAND_NAMES = [f"band{k}" for k in range(BANDS)]
+_SIGNED = ", ".join(f"{name} long" for name in ["line", "size", *_BAND_NAMES])
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 
 
@@ -44,21 +47,21 @@ class Lines:
 
     def shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """Line and hash of every run of ``CHARS`` characters, in order of line; a shorter line is one run."""
-        leads = np.flatnonzero((self.texts.data & 0xC0) != 0x80)
-        n, limits = len(self.ends), np.append(self.ends, len(self.texts.data))
-        runs = np.empty((n + 1, 2), np.int64)
-        runs[:, 0] = np.append(self.starts, limits[-1]) - np.append(0, self.ends)
-        runs[:, 1] = limits - np.append(self.starts, limits[-1])
-        line = np.repeat(np.stack([np.full(n + 1, -1), np.arange(n + 1)], 1).ravel(), runs.ravel())[leads]
-        inside = line >= 0
-        sizes = np.diff(np.append(leads, len(self.texts.data)))
-        found, values = windows(line[inside], self.texts.characters(leads[inside], sizes[inside]), CHARS)
-        lines = line[inside][found]
-        short = np.flatnonzero(np.bincount(lines, minlength=len(self.rows)) == 0)
-        if len(short):
-            places = np.searchsorted(lines, short)
-            lines, values = np.insert(lines, places, short), np.insert(values, places, self.hashes[short])
-        return lines, values
+        data = self.texts.data
+        leads = np.flatnonzero((data & 0xC0) != 0x80)
+        whole = len(leads) == len(data)
+        first, last = (self.starts, self.ends) if whole else np.searchsorted(leads, (self.starts, self.ends))
+        runs = np.maximum(last - first - CHARS + 1, 1)
+        lines = np.repeat(np.arange(len(runs)), runs)
+        begin = np.arange(len(lines)) + np.repeat(first - np.cumsum(runs) + runs, runs)
+        short = np.flatnonzero(last - first < CHARS)
+        places = np.cumsum(runs)[short] - 1
+        end = begin + CHARS
+        end[places] = last[short]
+        if not whole:
+            leads = np.append(leads, len(data))
+            begin, end = leads[begin], leads[end]
+        return lines, self.texts.run_hashes(begin, end)
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,14 +85,14 @@ def _signatures(with_bits: bool):
             sizes, first = np.bincount(owner, minlength=n), np.searchsorted(owner, np.arange(n))
             short = (values >> np.uint64(8)).astype(np.uint32)
             bands = np.zeros((n, BANDS), np.uint64)
+            spread = np.empty_like(short)
             for k, factor in enumerate(_FACTORS if n else []):
                 band = bands[:, k // ROWS]
                 band *= np.uint64(MULTIPLIER)
-                band += np.minimum.reduceat(short * factor, first)
+                band += np.minimum.reduceat(np.multiply(short, factor, out=spread), first)
             bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-            limits = pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32))
-            columns = [signed(lines.hashes), pa.array(sizes), pa.ListArray.from_arrays(limits, signed(bands.ravel()))]
-            names = ["line", "size", "bands"]
+            columns = [signed(lines.hashes), pa.array(sizes), *(signed(band) for band in np.ascontiguousarray(bands.T))]
+            names = ["line", "size", *_BAND_NAMES]
             if with_bits:
                 columns, names = [*columns, bitmaps(owner, values, sizes, BITS_PER_SHINGLE)], [*names, "bits"]
             yield pa.record_batch(columns, names)
@@ -111,20 +114,18 @@ def _neighbours(lines: DataFrame) -> DataFrame:
             i, j = pairs(tile, line, False, always, alike)
             yield ordered(line[i], line[j])
 
-    tiles = lines.select("line", "size", F.explode("bands").alias("tile"))
+    tiles = lines.select("line", "size", F.explode(F.array(*_BAND_NAMES)).alias("tile"))
     shuffled = tiles.repartition("tile").sortWithinPartitions("tile", F.xxhash64("tile", "line"))
     return saved(shuffled.mapInArrow(meet, "a long, b long").distinct())
 
 
 def _left_over(texts: DataFrame, roots: DataFrame) -> DataFrame:
     """Every pair of lines that share a band but not a root, unless their bitmaps rule it out."""
-    signed_ = texts.select(F.col("words").alias("text")).mapInArrow(
-        _signatures(with_bits=True), "line long, size long, bands array<long>, bits binary"
-    )
+    signed_ = texts.select(F.col("words").alias("text")).mapInArrow(_signatures(with_bits=True), f"{_SIGNED}, bits binary")
     joined = signed_.join(roots, F.col("line") == F.col("node"), "left")
     rows = joined.select(
         F.col("line").alias("id"), F.col("size").alias("n"), F.coalesce("root", "line").alias("root"), "bits",
-        F.explode("bands").alias("tile"),
+        F.explode(F.array(*_BAND_NAMES)).alias("tile"),
     )
     return bounded_pairs(rows, round(100 * SIMILAR), every=True)
 
@@ -190,8 +191,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     known = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     uses = saved(known.mapInArrow(_places, "doc_id long, number int, line long"))
-    lines = known.select("text").mapInArrow(_signatures(with_bits=False), "line long, size long, bands array<long>")
-    near = _neighbours(lines.groupBy("line").agg(F.first("size").alias("size"), F.first("bands").alias("bands")))
+    lines = known.select("text").mapInArrow(_signatures(with_bits=False), _SIGNED)
+    near = _neighbours(lines.groupBy("line").agg(*(F.first(c).alias(c) for c in ["size", *_BAND_NAMES])))
     texts = _line_texts(known, near)
     links = _links(near, texts)
     roots = connected_components(links)
