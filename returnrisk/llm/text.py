@@ -74,7 +74,7 @@ class Texts:
             self.data = np.where(letter | (self.data == 10), self.data, np.uint8(32))
         self.limits = offsets - offsets[0]
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        self._eights = np.ascontiguousarray(np.ndarray(len(self.data) + 1, np.uint64, padded, strides=(1,)))
+        self._eights = np.ndarray(len(self.data) + 1, np.uint64, padded, strides=(1,))
 
     def total(self, marks: np.ndarray) -> np.ndarray:
         """Per row, the number of marked bytes."""
@@ -106,8 +106,9 @@ class Texts:
     def run_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """As ``hashes``, with other values, and fast where most spans have 8 to 16 bytes: these are their first and last eight."""
         sizes = ends - starts
-        value = self._eights[starts] * np.uint64(MULTIPLIER)
-        value += self._eights[np.maximum(ends - 8, 0)]
+        eights = np.ascontiguousarray(self._eights)
+        value = eights[starts] * np.uint64(MULTIPLIER)
+        value += eights[np.maximum(ends - 8, 0)]
         value = mix(value)
         other = np.flatnonzero((sizes < 8) | (sizes > 16))
         value[other] = self.hashes(starts[other], ends[other])
