@@ -1,19 +1,21 @@
-"""Language-model scores from a log-frequency Bloom filter of word pairs.
-
-The filter holds a pair once for each step of its logarithmic count, so a
-count is read back by probing step after step until one is missing.  Pairs that
-the filter lacks back off to single words.
-
-What is broadcast has a fixed largest size: only words and pairs above a share
-of all tokens are in it, of which there can be no more than one over that
-share.  The exact counts of all other words are joined to the texts that use
-them.
+"""Language-model scores from the counts of all words and word pairs of a corpus.
+
+The probability of a word after another is its pair count, smoothed with
+``PRIOR`` times the probability of the word alone.  Its logarithm is a sum of
+three terms: one of the word, one of the word before, and one of the pair, which
+is 0 for a pair never seen.  So each term can be looked up by itself.
+
+Frequent words and pairs are broadcast, the pairs in a log-frequency Bloom
+filter that holds a pair once for each step of its logarithmic count.  As only
+those above a share of all tokens are in it, what is broadcast has a fixed
+largest size.  The terms of all other words and pairs stay in a table that grows
+with the corpus and is joined to the texts that use them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.llm.storage import saved
-from returnrisk.llm.text import MULTIPLIER, Texts, distinct_counts, mix, pieces, signed
+from returnrisk.llm.text import MULTIPLIER, Texts, distinct_counts, mix, pieces, signed, windows
 
 WORD_SHARE = 1e-5
 PAIR_SHARE = 1e-6
@@ -29,6 +31,7 @@ STEP = 1.3
 PROBES = 5
 BITS_PER_ENTRY = 10
 SMOOTHING = 0.1
+PRIOR = 100
 END = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -67,15 +70,14 @@ class CountFilter:
 
 @dataclass
 class Model:
-    """What every worker gets, and the table of exact counts that stays distributed."""
+    """What every worker gets, and the table of all other words and pairs that stays distributed."""
 
     words: np.ndarray
     counts: np.ndarray
-    backoff: np.ndarray
     pairs: CountFilter
     tokens: int
     vocabulary: int
-    table: DataFrame
+    table: DataFrame | None
 
     def probability(self, count):
         """Smoothed probability of a word seen ``count`` times."""
@@ -98,11 +100,6 @@ def _find(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1)
 
 
-def _pairs(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Indexes of tokens that follow a frequent word of their row and are frequent themselves."""
-    return 1 + np.flatnonzero((rows[1:] == rows[:-1]) & (places[1:] >= 0) & (places[:-1] >= 0))
-
-
 def _count(texts: DataFrame, hashes_of) -> DataFrame:
     """Sum over all texts how often each hash occurs; tasks sum their own first."""
 
@@ -120,59 +117,90 @@ def _count(texts: DataFrame, hashes_of) -> DataFrame:
     return texts.select("text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
+def _count_pairs(texts: DataFrame, words: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """Count every word pair: ``hash``, ``n``, ``uses`` (count of a frequent second word, else 0) and ``second``.
+
+    ``second`` is the hash of a second word that is not frequent, and else that of the pair, which spreads over all tasks.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((words, counts))
+
+    def sums(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        pair, word = map(np.concatenate, zip(*waiting))
+        pair, first, n = np.unique(pair, return_index=True, return_counts=True)
+        place = _find(shared.value[0], word[first])
+        uses = np.where(place >= 0, np.append(shared.value[1], 0)[place], 0)
+        second = np.where(place >= 0, pair, word[first])
+        return pa.record_batch([signed(second), signed(pair), pa.array(uses), pa.array(n)], ["second", "hash", "uses", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
+        for piece in pieces(batches):
+            rows, hashes = _tokens(Texts(piece.column("text"), lower=True))
+            at, pair = windows(rows, hashes, 2)
+            waiting.append((pair, hashes[at + 1]))
+            held += len(pair)
+            if held > 2_000_000:
+                yield sums(waiting)
+                waiting, held = [], 0
+        if held:
+            yield sums(waiting)
+
+    counted = texts.select("text").mapInArrow(run, "second long, hash long, uses long, n long")
+    return counted.repartition("second").groupBy("second", "hash", "uses").agg(F.sum("n").alias("n"))
+
+
 def train(texts: DataFrame) -> Model:
-    """Count the words and frequent word pairs of every text (column ``text``; null is empty)."""
+    """Count the words and word pairs of every text (column ``text``; null is empty)."""
     table = saved(_count(texts, lambda t: _tokens(t)[1]))
     tokens, vocabulary = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = table.where(F.col("n") >= tokens * WORD_SHARE).toPandas()
+    is_frequent = F.col("n") >= tokens * WORD_SHARE
+    frequent = table.where(is_frequent).toPandas()
     words = frequent["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, counts = words[order], frequent["n"].to_numpy(np.int64)[order]
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def pair_keys(t: Texts) -> np.ndarray:
-        rows, hashes = _tokens(t)
-        places = _find(shared.value, hashes)
-        second = _pairs(rows, places)
-        return (places[second - 1] << 32 | places[second]).astype(np.uint64)
-
-    pairs = _count(texts, pair_keys).where(F.col("n") >= tokens * PAIR_SHARE).toPandas()
-    keys, seen = pairs["hash"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    stored = CountFilter(mix(keys.view(np.uint64)), seen)
-    model = Model(words, counts, np.zeros(len(words)), stored, tokens, vocabulary, table)
-
-    first, second = keys >> 32, keys & 0xFFFFFFFF
-    taken = np.bincount(first, _given(model, keys), minlength=len(words))
-    plain = np.bincount(first, model.probability(counts[second]), minlength=len(words))
-    model.backoff = np.log10(np.maximum(1 - taken, 1e-3) / np.maximum(1 - plain, 1e-3))
-    return model
-
+    model = Model(words, counts, CountFilter(words[:0], counts[:0]), tokens, vocabulary, None)
+
+    rare = table.where(~is_frequent)
+    seconds = rare.select(F.col("hash").alias("second"), F.col("n").alias("rare_uses"))
+    uses = F.when(F.col("uses") > 0, F.col("uses")).otherwise(F.col("rare_uses"))
+    stored = F.coalesce((F.col("uses") > 0) & (F.col("n") >= tokens * PAIR_SHARE), F.lit(False))
+    pairs = saved(
+        _count_pairs(texts, words, counts)
+        .join(seconds, "second", "left")
+        .select("hash", "n", stored.alias("stored"), F.log10(1 + F.col("n") / (PRIOR * model.probability(uses))).alias("score"))
+    )
+    common = pairs.where("stored").select("hash", "n").toPandas()
+    model.pairs = CountFilter(common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64))
 
-def _given(model: Model, keys: np.ndarray) -> np.ndarray:
-    """Probability of the second word of stored pairs after the first; 0 for pairs that the filter lacks."""
-    return np.minimum(model.pairs.count(mix(keys.astype(np.uint64))) / model.counts[keys >> 32], 1.0)
+    before = F.when(F.col("hash") != int(END.view(np.int64)), F.log10(PRIOR / (PRIOR + F.col("n")))).otherwise(0.0)
+    others = pairs.where("not stored").select("hash", F.lit(0).cast("long").alias("uses"), "score")
+    model.table = rare.select("hash", F.col("n").alias("uses"), before.alias("score")).unionByName(others)
+    return model
 
 
 def _local(t: Texts, model: Model) -> tuple[np.ndarray, ...]:
-    """Per row, tokens and the sums over frequent words; then the rows, hashes and counts of all other words."""
+    """Per row, tokens and the sums over what is broadcast; then the rows, hashes and counts of all other words and pairs.
+
+    Words that are not broadcast are taken as never seen here.
+    """
     rows, hashes = _tokens(t)
     places = _find(model.words, hashes)
     common = places >= 0
-    plain = np.zeros(len(rows))
-    plain[common] = np.log10(model.probability(model.counts[places[common]]))
-
-    second = _pairs(rows, places)
-    given = _given(model, places[second - 1] << 32 | places[second])
-    after = np.flatnonzero((rows[1:] == rows[:-1]) & (places[:-1] >= 0))
-    full = plain.copy()
-    full[after + 1] += model.backoff[places[after]]
-    full[second[given > 0]] = np.log10(given[given > 0])
-
-    rare = np.flatnonzero(~common)
-    _, index, n = np.unique(hashes[rare] ^ mix(rows[rare]), return_index=True, return_counts=True)
-    index = rare[index]
+    counts = np.where(common, np.append(model.counts, 0)[places], 0)
+    alone = model.probability(counts)
+    plain = np.log10(alone)
+    full = plain + np.where(hashes != END, np.log10(PRIOR / (PRIOR + counts)), 0)
+
+    at, pairs = windows(rows, hashes, 2)
+    second = at + 1
+    seen = np.where(common[second], model.pairs.count(pairs), 0)
+    full[second] += np.log10(1 + seen / (PRIOR * alone[second]))
+
+    left = seen == 0
+    owner, others = np.concatenate([rows[~common], rows[second][left]]), np.concatenate([hashes[~common], pairs[left]])
+    _, index, n = np.unique(others ^ mix(owner), return_index=True, return_counts=True)
     sums = [np.bincount(rows, x, minlength=t.rows) for x in (common, plain, full)]
-    return np.bincount(rows, minlength=t.rows), *sums, rows[index], hashes[index], n
+    return np.bincount(rows, minlength=t.rows), *sums, owner[index], others[index], n
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -184,39 +212,39 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     null or empty text has only its end.
     """
     shared = docs.sparkSession.sparkContext.broadcast(
-        Model(model.words, model.counts, model.backoff, model.pairs, model.tokens, model.vocabulary, None)
+        replace(model, table=None)
     )
-    columns = ["doc_id", "copy", "hash", "n", "rows", "n_tokens", "n_known", "base_score", "score"]
+    own = ["n_tokens", "n_known", "base_score", "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             n_tokens, known, plain, full, rows, hashes, n = _local(Texts(piece.column("text"), lower=True), shared.value)
             every, k = np.arange(len(n_tokens)), len(rows)
-            ids = pa.concat_arrays([piece.column(c).take(pa.array(x)) for c in ("doc_id", "copy") for x in (every, rows)])
-            spread = lambda x: pa.array(np.concatenate([x, np.zeros(k, x.dtype)]))
+            ids = [piece.column(c).take(pa.array(np.concatenate([every, rows]))) for c in ("doc_id", "copy")]
             hashed = signed(np.concatenate([mix(every + np.uint64(1)), hashes]))
-            half = len(every) + k
-            values = [ids[:half], ids[half:], hashed, pa.array(np.concatenate([0 * every, n]))]
-            values += [spread(x) for x in (np.ones(len(every), np.int64), n_tokens, known.astype(np.int64), plain, full)]
-            yield pa.record_batch(values, columns)
+            spread = lambda x: pa.array(np.concatenate([x, np.zeros(k, x.dtype)]))
+            sums = [spread(x) for x in (n_tokens, known.astype(np.int64), plain, full)]
+            other = pa.array(np.arange(len(every) + k) >= len(every))
+            values = [*ids, hashed, pa.array(np.concatenate([0 * every, n])), pa.StructArray.from_arrays(sums, own, mask=other)]
+            yield pa.record_batch(values, ["doc_id", "copy", "hash", "n", "own"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), "text")
     parts = texts.mapInArrow(
         run,
-        "doc_id long, copy long, hash long, n long, rows long, n_tokens long, n_known long, base_score double, score double",
+        "doc_id long, copy long, hash long, n long, own struct<n_tokens:long,n_known:long,base_score:double,score:double>",
     )
-    seen = model.table.select("hash", F.col("n").alias("count"))
-    count = F.coalesce("count", F.lit(0))
-    rare = F.col("n") * F.log10(model.probability(count))
+    found = model.table.select("hash", "uses", F.col("score").alias("term"))
+    word = F.when(F.col("uses") > 0, F.col("n") * F.log10(model.probability(F.col("uses")) / model.probability(0))).otherwise(0.0)
+    total = lambda name, more: F.sum(F.coalesce(f"own.{name}", F.lit(0)) + more).alias(name)
     return (
-        parts.join(seen, "hash", "left")
+        parts.join(found, "hash", "left")
         .groupBy("doc_id", "copy")
         .agg(
-            F.sum("rows").alias("rows"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base_score") + rare).alias("base_score"),
-            F.sum(F.col("score") + rare).alias("score"),
+            F.count("own").alias("rows"),
+            F.sum("own.n_tokens").alias("n_tokens"),
+            total("n_known", F.when(F.col("uses") > 0, F.col("n")).otherwise(0)),
+            total("base_score", word),
+            total("score", word + F.coalesce(F.col("n") * F.col("term"), F.lit(0.0))),
         )
         .select(
             "doc_id",

@@ -150,6 +150,25 @@ def test_language_scores_equal_plain_counts(docs):
         assert found[k].base_score == pytest.approx(base) and found[k].score < 0
 
 
+@pytest.mark.parametrize("share, error", [(None, 0.06), (0.02, 0.06), (2, 1e-9)])
+def test_language_scores_use_every_word_pair_however_rare(spark, monkeypatch, share, error):
+    """The larger the share that a frequent word or pair needs, the fewer are broadcast; with 2 none is."""
+    if share:
+        monkeypatch.setattr(language_model, "WORD_SHARE", share)
+        monkeypatch.setattr(language_model, "PAIR_SHARE", share)
+    vocabulary = prose(60).split()
+    texts = [" ".join(draw.choices(vocabulary, k=50)) for _ in range(40)]
+    words = [[*text.split(), None] for text in texts]
+    seen, total = Counter(w for ws in words[:30] for w in ws), 30 * 51
+    pairs = Counter(p for ws in words[:30] for p in zip(ws, ws[1:]))
+    alone = lambda w: (seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))
+    after = lambda h, w: (pairs[h, w] + 100 * alone(w)) / (seen[h] + 100)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(language_model.score(df, language_model.train(df.where("doc_id < 30"))))
+    for k, ws in enumerate(words):
+        assert found[k].score == pytest.approx(math.log10(alone(ws[0])) + sum(math.log10(after(*p)) for p in zip(ws, ws[1:])), rel=error)
+
+
 def test_count_filter_reads_counts_back_within_a_step():
     hashes, counts = np.arange(1, 5001, dtype=np.uint64), np.arange(1, 5001)
     read = language_model.CountFilter(hashes, counts)
