@@ -1,5 +1,6 @@
 """Each operator against a plain version of itself, on small rows that are made up for the test."""
 
+import itertools
 import math
 import os
 import random
@@ -183,6 +184,26 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark, docs):
     assert set(by_id(decontamination.drop_leaks(docs, benchmark))) == set(range(len(TEXTS))) - {9, 14}
 
 
+@pytest.mark.parametrize("size", range(12, 21))
+def test_a_mask_survives_every_allowed_replacement(size):
+    places = [
+        {at + k for k, used in enumerate(seed) if used == "1"}
+        for seed in decontamination.SEEDS for at in range(size - len(seed) + 1)
+    ]
+    for replaced in itertools.combinations(range(size), size // 5):
+        assert any(kept.isdisjoint(replaced) for kept in places), replaced
+
+
+def test_short_benchmark_items_are_found(spark):
+    item = [f"item{k}" for k in range(12)]
+    texts = [" ".join("Other" if k in gone else w for k, w in enumerate(item)) for gone in itertools.combinations(range(12), 2)]
+    texts += ["before Five words in a row after", "five words in row"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "five words in a row")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(df, benchmark).collect()}
+    assert found == {(k, 1) for k in range(66)} | {(66, 2)}
+
+
 def test_personal_data_and_the_words_that_reveal_it(spark, docs):
     found = by_id(personal_data.find_all(docs))
     assert {k for k, r in found.items() if r.entities} == {17}
