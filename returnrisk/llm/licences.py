@@ -1,8 +1,11 @@
 """Find the licence of each file: its own notice, or that of the nearest folder above with a licence file.
 
-Every line, and every text as a whole, is compared with licence notices by the
-cosine of their TF-IDF vectors.  Inverse frequencies of the notices' terms are
-counted over the scanned files; any other word counts as seen in none.
+An SPDX tag says it outright.  Otherwise texts are compared with licence notices,
+file headers and whole licences by the cosine of their TF-IDF vectors: short
+notices with every line, and all templates with the passage of their own length
+that shares most runs of words with them, across line breaks.  Inverse frequencies
+of the templates' terms are counted over the scanned files; any other word counts
+as seen in none.
 """
 
 from __future__ import annotations
@@ -14,21 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.llm.licence_texts import templates
 from returnrisk.llm.storage import saved
-from returnrisk.llm.text import Texts, mix, pieces
-
-#: Notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
-    "BSD-3-Clause": ["BSD 3-Clause License", "Use of this source code is governed by a BSD-style license"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "GNU General Public License Version 3, 29 June 2007"],
-    "MIT": ["Released under the MIT License", "The MIT License (MIT)"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-}
+from returnrisk.llm.text import Texts, mix, pieces, windows
+
 LEAST_COSINE = 0.75
+RUN = 3
+#: Words from which a template is a header, and from which a whole licence; of several matches the longest kind counts.
+HEADER, WHOLE = 25, 400
+SPDX = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+-]+)*|\([^)\n]*\))"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.\-_].*)?$"
 
 
@@ -39,7 +36,15 @@ class Notices:
         self.names = [name for name, texts in notices.items() for _ in texts]
         texts = Texts(pa.array([t for texts in notices.values() for t in texts]), lower=True, signs=False)
         self._rows, starts, ends = texts.words()
-        self.terms, self._places = np.unique(texts.hashes(starts, ends), return_inverse=True)
+        hashes = texts.hashes(starts, ends)
+        self.terms, self._places = np.unique(hashes, return_inverse=True)
+        self.sizes = np.bincount(self._rows, minlength=len(self.names))
+        self.kind = (self.sizes >= HEADER).astype(int) + (self.sizes >= WHOLE)
+        self.short = np.flatnonzero(self.kind == 0)
+        at, runs = windows(self._rows, hashes, RUN)
+        order = np.argsort(runs)
+        self.runs, self.run_owner = runs[order], self._rows[at][order]
+        self.run_place = at[order] - (np.cumsum(self.sizes) - self.sizes)[self.run_owner]
 
     def weigh(self, files: int, seen: np.ndarray) -> None:
         """Set inverse frequencies from the number of files and how many of them have each term."""
@@ -54,15 +59,45 @@ class Notices:
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         return np.where(self.terms[at] == hashes, at, -1)
 
-    def compare(self, owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-        """Cosine of each of n word lists to each notice."""
+    def _weights(self, owner: np.ndarray, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, term and share in the length of its vector of each known word of n word lists."""
         _, first, uses = np.unique(hashes ^ mix(owner), return_index=True, return_counts=True)
         owner, place = owner[first], self.find(hashes[first])
         weight = uses * np.where(place >= 0, self.rarity[place], self.unknown)
         norm = np.sqrt(np.maximum(np.bincount(owner, weight**2, minlength=n), 1e-9))
         known = place >= 0
-        owner, place, weight = owner[known], place[known], weight[known]
-        return np.stack([np.bincount(owner, weight * vector[place], minlength=n) / norm for vector in self.vectors], 1)
+        return owner[known], place[known], (weight / norm[owner])[known]
+
+    def compare(self, owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+        """Cosine of each of n word lists to each short notice."""
+        owner, place, weight = self._weights(owner, hashes, n)
+        return np.stack([np.bincount(owner, weight * vector[place], minlength=n) for vector in self.vectors[self.short]], 1)
+
+    def passages(self, rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+        """Cosine of each template to the passage of each of n texts that lines up with most of its runs."""
+        best = np.zeros((n, len(self.names)))
+        at, runs = windows(rows, hashes, RUN)
+        low, high = np.searchsorted(self.runs, runs), np.searchsorted(self.runs, runs, "right")
+        hits = high - low
+        if not hits.any():
+            return best
+        at = np.repeat(at, hits)
+        entry = np.arange(len(at)) + np.repeat(low - np.cumsum(hits) + hits, hits)
+        key = rows[at] * len(self.names) + self.run_owner[entry]
+        longest = self.sizes.max()
+        lined, count = np.unique(key * (len(rows) + longest) + at - self.run_place[entry] + longest, return_counts=True)
+        key, start = np.divmod(lined, len(rows) + longest)
+        order = np.lexsort((count, key))
+        key, start = key[order], start[order] - longest
+        last = np.append(key[1:] != key[:-1], True)
+        row, template = np.divmod(key[last], len(self.names))
+        begin = np.maximum(start[last], np.searchsorted(rows, row))
+        sizes = np.minimum(start[last] + self.sizes[template], np.searchsorted(rows, row, "right")) - begin
+        owner = np.repeat(np.arange(len(row)), sizes)
+        words = hashes[np.arange(len(owner)) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)]
+        owner, place, weight = self._weights(owner, words, len(row))
+        best[row, template] = np.bincount(owner, weight * self.vectors[template[owner], place], minlength=len(row))
+        return best
 
 
 def _fit(files: DataFrame, notices: dict[str, list[str]]) -> Notices:
@@ -84,9 +119,9 @@ def _fit(files: DataFrame, notices: dict[str, list[str]]) -> Notices:
     return found
 
 
-def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
+def own_licences(files: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``doc_id``, ``path``, ``licence`` and ``similarity`` of the best match in each text; without one, null and its cosine."""
-    shared = files.sparkSession.sparkContext.broadcast(_fit(files, notices))
+    shared = files.sparkSession.sparkContext.broadcast(_fit(files, notices or templates()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -96,18 +131,26 @@ def own_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) -> D
             hashes = texts.hashes(starts, ends)
             line_rows, line_starts, _ = texts.lines()
             line = np.searchsorted(line_starts, starts, "right") - 1
-            best = model.compare(rows, hashes, piece.num_rows)
-            np.maximum.at(best, line_rows, model.compare(line, hashes, len(line_rows)))
-            top = best.argmax(1)
+            best = model.passages(rows, hashes, piece.num_rows)
+            notices_ = model.compare(rows, hashes, piece.num_rows)
+            np.maximum.at(notices_, line_rows, model.compare(line, hashes, len(line_rows)))
+            best[:, model.short] = np.maximum(best[:, model.short], notices_)
+            top = (best + model.kind * (best >= LEAST_COSINE)).argmax(1)
             cosine = best[np.arange(len(top)), top]
             names = [model.names[k] if c >= LEAST_COSINE else None for k, c in zip(top, cosine)]
             yield pa.record_batch(
-                [piece.column("doc_id"), piece.column("path"), pa.array(names, pa.string()), pa.array(cosine)],
-                ["doc_id", "path", "licence", "similarity"],
+                [piece.column("doc_id"), piece.column("path"), piece.column("tag"), pa.array(names, pa.string()), pa.array(cosine)],
+                ["doc_id", "path", "tag", "licence", "similarity"],
             )
 
-    return files.select(F.col("doc_id").cast("long"), "path", "text").mapInArrow(
-        run, "doc_id long, path string, licence string, similarity double"
+    tag = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"(GPL-[0-9.]*[0-9])(-only|-or-later|\+)", "$1")
+    return (
+        files.select(F.col("doc_id").cast("long"), "path", "text", F.when(tag != "", tag).alias("tag"))
+        .mapInArrow(run, "doc_id long, path string, tag string, licence string, similarity double")
+        .select(
+            "doc_id", "path", F.coalesce("tag", "licence").alias("licence"),
+            F.when(F.col("tag").isNotNull(), 1.0).otherwise(F.col("similarity")).alias("similarity"),
+        )
     )
 
 

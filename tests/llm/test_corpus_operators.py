@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -15,6 +16,7 @@ from returnrisk.llm import (
     chat,
     decontamination,
     language_model,
+    licence_texts,
     licences,
     line_dedup,
     personal_data,
@@ -242,6 +244,22 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     assert found[2].inherited_from == "a"
 
 
+def test_licence_texts_headers_and_tags_are_told_apart(spark):
+    known = licence_texts.templates()
+    cases = [(name, text) for name, texts in known.items() for text in texts]
+    wrapped = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(text, 60))
+    cases = [(name, f"{prose(60)}\n{wrapped(text)}\n{prose(60)}") for name, text in cases]
+    cases += [
+        ("GPL-2.0", "GNU General Public License, version 2"), ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+        ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;"), ("ISC", "# SPDX-License-Identifier: ISC"),
+        (None, prose(200)), (None, "The general public may use this software in the library."),
+    ]
+    files = [(k, f"{k}/x.c", text) for k, (_, text) in enumerate(cases)]
+    found = by_id(licences.find_licences(spark.createDataFrame(files, "doc_id long, path string, text string")))
+    wrong = [(name, found[k].licence, found[k].similarity, text[-300:]) for k, (name, text) in enumerate(cases) if found[k].licence != name]
+    assert not wrong
+
+
 def test_quality_model_finds_a_bad_passage_on_held_out_documents(spark):
     texts = [prose(200) if k % 2 else f"{prose(100)} {'!!! $$ ' * 60} {prose(40)}" for k in range(200)]
     docs = spark.createDataFrame([*enumerate(texts), (900, None)], "doc_id long, text string")
