@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from returnrisk.llm.text import Texts, pieces, separators, windows
 
 BUCKETS = 1 << 16
-TRUSTED_ROWS = 20_000
 #: A text counts as this many more n-grams of ratio 0, so that a few rare words don't condemn a short one.
 PRIOR_GRAMS = 20
 #: A bucket counts as seen this much more often among trusted texts and as often in the corpus, so that rare ones stay near 0.
@@ -28,11 +27,9 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SCHEMA = ", ".join(["doc_id long", *(f"{m} long" for m in MEASURES), "base_failed boolean", "ratio double", "kept boolean"])
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_ROWS) -> np.ndarray:
-    """Ids of trusted documents (``quality`` 1): all, or ``most`` of them picked by a hash of the id."""
-    ids = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    picked = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return np.sort(np.array([r.doc_id for r in picked.collect()], np.int64))
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """``doc_id`` of every trusted document (``quality`` 1), once."""
+    return labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
 
 
 def _grams(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,9 +39,11 @@ def _grams(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([rows, rows[starts]]), hashed.astype(np.int64)
 
 
-def fit_ratio(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
+def fit_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of trusted to corpus frequency for each bucket, counted over every document.
 
+    ``trusted`` has the distinct ids of all trusted documents as ``doc_id``.
+
     Each task sums its counts first, so at most one row per task and bucket is
     shuffled.  Without trusted documents all ratios are 0.
     """
@@ -55,13 +54,15 @@ def fit_ratio(docs: DataFrame, trusted: np.ndarray) -> np.ndarray:
             texts = Texts(piece.column("text"))
             rows, starts, ends = texts.words()
             rows, buckets = _grams(rows, texts.hashes(starts, ends))
-            known = np.isin(piece.column("doc_id").fill_null(-1).to_numpy(), trusted)
+            known = piece.column("trusted").to_numpy(zero_copy_only=False)
             corpus += np.bincount(buckets, minlength=BUCKETS)
             chosen += np.bincount(buckets[known[rows]], minlength=BUCKETS)
         seen = np.flatnonzero(corpus)
         yield pa.record_batch([pa.array(seen), pa.array(corpus[seen]), pa.array(chosen[seen])], ["bucket", "corpus", "chosen"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    marks = trusted.select(F.col("doc_id").alias("trusted_id"))
+    joined = docs.select(F.col("doc_id").cast("long"), "text").join(marks, F.col("doc_id") == F.col("trusted_id"), "left")
+    texts = joined.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
     counts = texts.mapInArrow(count, "bucket long, corpus long, chosen long").groupBy("bucket")
     table = np.zeros((2, BUCKETS))
     for row in counts.agg(F.sum("corpus"), F.sum("chosen")).collect():

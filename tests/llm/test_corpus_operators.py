@@ -138,10 +138,16 @@ def test_likelihood_ratio_rejects_text_unlike_trusted_texts(spark):
     texts = [" ".join(draw.choices(vocabulary, k=80)) for _ in range(80)]
     good, bad = texts[:60], [text.replace(" ", "### ") for text in texts[60:]]
     docs = spark.createDataFrame(list(enumerate(good + bad)), "doc_id long, text string")
-    kept = by_id(quality_rules.keep_good(docs, quality_rules.fit_ratio(docs, np.arange(40))))
+    kept = by_id(quality_rules.keep_good(docs, quality_rules.fit_ratio(docs, docs.select("doc_id").where("doc_id < 40"))))
     assert set(kept) == set(range(60))
 
 
+def test_likelihood_ratio_counts_every_trusted_document(spark):
+    docs = spark.range(20_050).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 90).alias("text"))
+    trusted = quality_rules.trusted_ids(docs.select("doc_id", F.lit(1).alias("quality")))
+    assert not quality_rules.fit_ratio(docs, trusted).any()
+
+
 def test_language_scores_equal_plain_counts(docs):
     words = {k: [*WORD.findall((t or "").translate(SMALL)), None] for k, t in enumerate(TEXTS)}
     seen = Counter(w for k, ws in words.items() if k % 3 for w in ws)
