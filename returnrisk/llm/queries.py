@@ -14,8 +14,11 @@ from returnrisk.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    resampling,
     similar_documents,
     tokenization,
+    toxicity,
+    vector_codes,
 )
 
 
@@ -30,9 +33,9 @@ def vocabulary_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def held_out(parts: int):
+def held_out(parts: int, remainder: int = 0):
     """Whether a document is kept from training: one in ``parts``, by a checksum of its id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 0, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == remainder, F.lit(False))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +96,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item."""
     return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's kind of text, and the rank of those drawn."""
+    found = resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, with its error and that of its label."""
+    codes, codebooks = vector_codes.encode(table(spark, data_dir, "embeddings"))
+    digest = F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", digest)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a model fitted on two thirds of the labels."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity.train(docs, table(spark, data_dir, "labels").where(~held_out(3, 1)))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "score", predicted)
