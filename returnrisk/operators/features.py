@@ -74,10 +74,12 @@ def feature_table(
     """
     if cutoff is None:
         cutoff = high_value_threshold(model_data)[1]
-    hist = history_features(transactions, customers, **history_options).drop(
-        "days_since_latest_return"
-    )
-    joined = model_data.join(hist, list(KEY), "left")
+    return attach_history(model_data, history_features(transactions, customers, **history_options), cutoff)
+
+
+def attach_history(model_data: DataFrame, history: DataFrame, cutoff: float | None) -> DataFrame:
+    """model_data rows with the history columns of their return and the columns derived from both."""
+    joined = model_data.join(history.drop("days_since_latest_return"), list(KEY), "left")
     ntr = F.coalesce(F.col("num_true_ret"), F.lit(0).cast("long"))
     return joined.select(
         *model_data.columns,

@@ -68,11 +68,23 @@ def history_features(
     probes that these need are built.  Returned items missing here have empty
     history (0 and NULLs).
     """
+    returns = classified_returns(transactions, customers)
+    return history_within(returns, bucket_micros, history_days, recent_days, columns)
+
+
+def history_within(
+    returns: DataFrame,
+    bucket_micros: int = MICROS_PER_DAY,
+    history_days: int = HISTORY_DAYS,
+    recent_days: int = RECENT_DAYS,
+    columns: Sequence[str] = HISTORY_COLUMNS,
+) -> DataFrame:
+    """As :func:`history_features`, with history taken from the given rows of ``classified_returns`` alone."""
     year = history_days * MICROS_PER_DAY
     recent = recent_days * MICROS_PER_DAY
     # Written once to the checkpoint folder: every lane and probe below
     # reads these rows, and the checkpoint keeps them from being re-derived.
-    rows = _timed(classified_returns(transactions, customers)).checkpoint(eager=True)
+    rows = _timed(returns).checkpoint(eager=True)
 
     # One marker for the first and one for the last true item of each return
     # transaction (by time, then item), found inside the transaction's own

@@ -13,7 +13,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnrisk.constants import FEATURES, KEY, LABEL
 from returnrisk.functions.columns import nan_to_null
+from returnrisk.operators.preparation import check_columns
 from returnrisk.sources.schemas import SCHEMAS
 
 FILE_TYPES = ("parquet", "orc", "csv", "json")
@@ -77,6 +79,34 @@ def read_table(
     return _nan_as_null(df)
 
 
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Return features from a CSV file with a header line, or a folder of such files.
+
+    Columns are found by the exact name in the header, in any order.  All twelve
+    model features must be there, or the read stops and names the missing ones.
+    The item key, the label and any further columns are optional and kept.
+    Features become doubles, with empty text and NaN as NULL; further
+    columns stay text.  The result has the key, the label and the features
+    first, in the order of the model, then the rest as in the file.
+    """
+    first = spark.read.csv(path).first()
+    header = [c or "" for c in first] if first else []
+    check_columns(header)
+    # Names that differ only in case, or not at all, are one to Spark, so columns are read by place.
+    places = [f"_column{k}" for k in range(len(header))]
+    rows = spark.read.option("header", "true").schema(", ".join(f"{c} string" for c in places)).csv(path)
+    types = {"transaction_id": "bigint", "item_id": "bigint", LABEL: "int"} | dict.fromkeys(FEATURES, "double")
+    known = [c for c in (*KEY, LABEL, *FEATURES) if c in header]
+    columns = []
+    for name in known:
+        text = F.col(places[header.index(name)])
+        value = F.when(F.trim(text) != "", text.cast(types[name])) if name in types else text
+        columns.append((nan_to_null(value) if types.get(name) == "double" else value).alias(name))
+    used = {header.index(name) for name in known}
+    rest = [F.col(places[k]).alias(name) for k, name in enumerate(header) if k not in used]
+    return rows.select(*columns, *rest)
+
+
 def stored_columns(spark: SparkSession, location: str, name: str) -> list[str]:
     """The column names that a Parquet table really has; reads no rows."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet").columns
