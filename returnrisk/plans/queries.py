@@ -584,10 +584,15 @@ def labelled_upload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams
 
 
-def _stream_paths(spark, data_dir, name):
-    """Output and progress of a stream over these tables; a later run resumes there."""
-    base = storage.work_path(spark, "streams", name, _digest(data_dir))
-    return {k: f"{base}/{k}" for k in ("out", "quarantine", "checkpoint")}
+def _stream_paths(spark, data_dir, name, scored: bool = True):
+    """Output and progress of a stream over these tables; a later run resumes there.
+
+    Another model, or replaced files, start the stream afresh.
+    """
+    model = bundle_path(spark, data_dir) if scored else ""
+    base = storage.work_path(spark, "streams", name, _digest(data_dir.rstrip("/") + model))
+    place = streams.stream_place(spark, base, data_dir)
+    return {k: f"{place}/{k}" for k in ("out", "quarantine", "checkpoint")}
 
 
 def _empty_scores(spark: SparkSession) -> DataFrame:
@@ -622,7 +627,7 @@ ALERT_SCHEMA = (
 
 
 def stream_upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _stream_paths(spark, data_dir, "validation")
+    p = _stream_paths(spark, data_dir, "validation", scored=False)
     streams.stream_upload_validation(streams.request_stream(spark, data_dir), p["quarantine"], p["checkpoint"])
     out = streams.read_output(spark, p["quarantine"], ["request_id", "received_at", "field", "raw_value", "reason"])
     if out is None:
@@ -636,8 +641,7 @@ def maintain_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = trained_bundle(spark, data_dir)
     p = _stream_paths(spark, data_dir, "latest")
     streams.maintain_latest_scores(streams.request_stream(spark, data_dir), bundle, p["out"], p["checkpoint"])
-    out = streams.latest_scores(spark, p["out"])
-    return _empty_scores(spark) if out is None else out
+    return streams.latest_scores(spark, p["out"], _empty_scores(spark).schema)
 
 
 # ---------------------------------------------------------------- command line

@@ -7,7 +7,8 @@ every output is written exactly once; the checkpoint keeps source offsets
 and operator state.  Repeated deliveries are dropped by a stateful
 de-duplication on ``request_id``; its state grows with the number of
 distinct requests, so large deployments should run with the RocksDB state
-store provider, which keeps it on executor disk.
+store provider, which keeps it on executor disk.  The table of latest scores
+needs no such state, as its merge ignores repeats.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from returnrisk.operators.scoring import score
 from returnrisk.sources.bundle import Bundle
 from returnrisk.sources.schemas import SCORE_REQUESTS
 from returnrisk.sources.upload import PARSED_COLUMNS, parse_requests, rejected_requests
+from returnrisk.streaming.keyed_table import merge_batch, read_current
 
 SCORED_COLUMNS = (*PARSED_COLUMNS, "fraud_probability", "fraud_prediction")
 ALERT_COLUMNS = ("request_id", "received_at", "retailer_id", "transaction_id", "item_id", "fraud_probability")
@@ -41,6 +43,29 @@ def request_stream(spark: SparkSession, folder: str, tables: str = "score_reques
     return reader.parquet(f"{folder.rstrip('/')}/{tables}")
 
 
+def stream_place(spark: SparkSession, base: str, folder: str, tables: str = "score_requests*") -> str:
+    """Where a stream over these files keeps its output and progress, below ``base``.
+
+    Runs go on in the same place while all files they have read are still there,
+    unchanged.  When one is gone or was replaced, its rows must go too, so the
+    stream starts afresh in a new place.
+    """
+    files = spark.read.schema("request_id long").parquet(f"{folder.rstrip('/')}/{tables}").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_modification_time").cast("string").alias("changed"),
+        F.col("_metadata.file_size").alias("size"),
+    ).distinct()
+    known, start = read_output(spark, f"{base}/files", ["start", *files.columns]), 1
+    if known is not None:
+        start = known.agg(F.max("start")).first()[0] or 1
+        read = known.where(F.col("start") == start).drop("start")
+        new = files.subtract(read)
+        if not read.subtract(files).isEmpty():
+            start, new = start + 1, files
+        files = new
+    files.select(F.lit(start).alias("start"), "*").coalesce(1).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/start={start}"
+
+
 def _sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
     """A foreachBatch writer: each named output gets ``<path>/batch=<id>``."""
 
@@ -55,8 +80,8 @@ def _sink(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
     return write
 
 
-def _run(stream: DataFrame, checkpoint: str, writer, once: bool = True, output_mode: str = "append"):
-    q = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
+def _run(stream: DataFrame, checkpoint: str, writer, once: bool = True):
+    q = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(writer)
     q = q.trigger(availableNow=True) if once else q
     handle = q.start()
     if once:
@@ -126,30 +151,21 @@ def maintain_latest_scores(
     stream: DataFrame, bundle: Bundle, table: str, checkpoint: str,
     threshold: float = DECISION_THRESHOLD, once: bool = True,
 ):
-    """Keep the newest scored request per returned item.
+    """Keep the newest scored request per returned item in a keyed table.
 
-    A streaming aggregation keyed by the item keeps, in the state store, the
-    row with the latest (received_at, request_id); in update mode each
-    micro-batch emits only the items whose newest row changed, and those
-    are written as that batch's changes.  An older request arriving late
-    never replaces a newer one.  :func:`latest_scores` reads the table.
+    Each micro-batch is merged into it by (received_at, request_id), so an older
+    request arriving late never replaces a newer one, and repeated deliveries
+    change nothing.  :func:`latest_scores` reads the table.
     """
-    parsed = parse_requests(stream).where(F.col("_field").isNull()).select(*PARSED_COLUMNS)
-    scored = _scored(parsed, bundle, threshold).select(*SCORED_COLUMNS)
-    newest = scored.groupBy(*KEY).agg(
-        F.max_by(F.struct(*SCORED_COLUMNS), F.struct("received_at", "request_id")).alias("row")
-    )
-    changes = newest.select("row.*")
-    writer = _sink({"changes": (table, lambda b: b)})
-    return _run(changes, checkpoint, writer, once, output_mode="update")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(F.col("_field").isNull()).select(*PARSED_COLUMNS)
+        scored = _scored(accepted, bundle, threshold).select(*SCORED_COLUMNS)
+        merge_batch(scored, batch_id, table, KEY, F.struct("received_at", "request_id"))
+
+    return _run(parse_requests(stream), checkpoint, merge, once)
 
 
-def latest_scores(spark: SparkSession, table: str) -> DataFrame | None:
+def latest_scores(spark: SparkSession, table: str, schema) -> DataFrame:
     """Current rows of a table kept by :func:`maintain_latest_scores`."""
-    changes = read_output(spark, table, [*SCORED_COLUMNS, "batch"])
-    if changes is None:
-        return None
-    newest = changes.groupBy(*KEY).agg(
-        F.max_by(F.struct(*SCORED_COLUMNS), F.struct("received_at", "request_id", "batch")).alias("row")
-    )
-    return newest.select("row.*")
+    return read_current(spark, table, schema)
