@@ -20,6 +20,8 @@ from returnrisk.sources.schemas import SCHEMAS
 
 FILE_TYPES = ("parquet", "orc", "csv", "json")
 SOURCE_TYPES = FILE_TYPES + ("table", "jdbc")
+#: Columns that scoring and its exports add.
+SCORE_COLUMNS = ("position", "fraud_probability", "fraud_prediction")
 
 
 class MissingSourceError(FileNotFoundError):
@@ -87,14 +89,17 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     The item key, the label and any further columns are optional and kept.
     Features become doubles, with empty text and NaN as NULL; further
     columns stay text.  The result has the key, the label and the features
-    first, in the order of the model, then the rest as in the file.
+    first, in the order of the model, then the rest as in the file.  A further
+    column gets ``_in_file`` after its name where Spark would take it for another
+    column or for one that scoring adds.
     """
-    first = spark.read.csv(path).first()
+    reader = spark.read.option("escape", '"')
+    first = reader.csv(path).first()
     header = [c or "" for c in first] if first else []
     check_columns(header)
     # Names that differ only in case, or not at all, are one to Spark, so columns are read by place.
     places = [f"_column{k}" for k in range(len(header))]
-    rows = spark.read.option("header", "true").schema(", ".join(f"{c} string" for c in places)).csv(path)
+    rows = reader.option("header", "true").schema(", ".join(f"{c} string" for c in places)).csv(path)
     types = {"transaction_id": "bigint", "item_id": "bigint", LABEL: "int"} | dict.fromkeys(FEATURES, "double")
     known = [c for c in (*KEY, LABEL, *FEATURES) if c in header]
     columns = []
@@ -103,8 +108,14 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
         value = F.when(F.trim(text) != "", text.cast(types[name])) if name in types else text
         columns.append((nan_to_null(value) if types.get(name) == "double" else value).alias(name))
     used = {header.index(name) for name in known}
-    rest = [F.col(places[k]).alias(name) for k, name in enumerate(header) if k not in used]
-    return rows.select(*columns, *rest)
+    taken = {name.lower() for name in (*known, *SCORE_COLUMNS)}
+    for k, name in enumerate(header):
+        if k not in used:
+            while name.lower() in taken:
+                name += "_in_file"
+            taken.add(name.lower())
+            columns.append(F.col(places[k]).alias(name))
+    return rows.select(*columns)
 
 
 def stored_columns(spark: SparkSession, location: str, name: str) -> list[str]:
