@@ -18,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SPLITS = [i / 64 for i in range(1, 64)]
-
 
 def running_totals(
     df: DataFrame,
@@ -32,10 +30,13 @@ def running_totals(
     ``order_col`` is at or below this row's, ascending.
 
     Rows should be distinct in ``(group_cols, order_col)`` (aggregate first);
-    ties would get arbitrary but consistent partial totals.
+    ties would get arbitrary but consistent partial totals.  There are as many
+    buckets as shuffle partitions, so that setting bounds the size of a task.
     """
     group_cols = list(group_cols)
-    cuts = df.agg(F.percentile_approx(order_col, _SPLITS, accuracy)).first()[0] or []
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splits = [i / buckets for i in range(1, buckets)] or [1.0]
+    cuts = df.agg(F.percentile_approx(order_col, splits, max(accuracy, 10 * buckets))).first()[0] or []
     cuts = sorted(set(c for c in cuts if c is not None))
     cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
     keyed = df.withColumn(
@@ -48,7 +49,7 @@ def running_totals(
         if group_cols
         else Window.orderBy("_bucket")
     ).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (group, bucket): at most 64 per group.
+    # One row per (group, bucket).
     offsets = totals.select(
         *cell, *[F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
     )

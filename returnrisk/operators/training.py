@@ -34,6 +34,8 @@ BOOST_ROUNDS = 100
 BOOST_RATE = 0.1
 BOOST_DEPTH = 6
 LOGISTIC_MAX_ITER = 1000
+#: Trees are grown on at most about this many labelled rows, so their size on Spark's driver stays bounded.
+TREE_ROWS = 1_000_000
 
 _ASSEMBLED = "_features"
 
@@ -123,7 +125,25 @@ def train_logistic(prepared: DataFrame, columns: Sequence[str] = MODEL_INPUTS) -
     return _scored(model, standardize(test, stats))
 
 
-def fit_forest(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, **opts) -> PipelineModel:
+def bounded_rows(train: DataFrame, most: int = TREE_ROWS) -> DataFrame:
+    """All rows when they are at most ``most``; else a repeatable choice by a hash of the key.
+
+    Each label keeps up to an equal part of ``most``, and what rarer labels leave
+    goes to the others, so frauds are the last rows to be left out.
+    """
+    counts = sorted(r[::-1] for r in train.groupBy("label").count().collect())
+    left, share = most, {}
+    for place, (n, label) in enumerate(counts):
+        share[label] = min(1.0, left / (len(counts) - place) / n)
+        left -= min(n, left // (len(counts) - place))
+    if all(s == 1.0 for s in share.values()):
+        return train
+    lot = F.pmod(F.xxhash64(F.lit("tree rows"), *KEY), F.lit(1 << 30)) / float(1 << 30)
+    return train.where(lot < weight_column(share))
+
+
+def fit_forest(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, most_rows: int = TREE_ROWS, **opts) -> PipelineModel:
+    train = bounded_rows(train, most_rows)
     weighted = _laid_out(train).withColumn("weight", weight_column(class_weights(train)))
     return Pipeline(stages=[_assembler(columns), forest(**opts)]).fit(weighted)
 
@@ -133,7 +153,8 @@ def train_forest(prepared: DataFrame, columns: Sequence[str] = MODEL_INPUTS, **o
     return _scored(fit_forest(train, columns, **opts), test)
 
 
-def fit_boosted(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, **opts) -> PipelineModel:
+def fit_boosted(train: DataFrame, columns: Sequence[str] = MODEL_INPUTS, most_rows: int = TREE_ROWS, **opts) -> PipelineModel:
+    train = bounded_rows(train, most_rows)
     _, _, pos_weight = positive_class_weight(train)
     weighted = _laid_out(train).withColumn("weight", weight_column({1: pos_weight or 1.0}))
     return Pipeline(stages=[_assembler(columns), boosted(**opts)]).fit(weighted)

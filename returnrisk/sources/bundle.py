@@ -10,6 +10,7 @@ are written through Spark to the same (shared) folder.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -59,22 +60,25 @@ def scoring_model(fitted: PipelineModel, medians: dict[str, float]) -> PipelineM
 
 
 def save_bundle(spark: SparkSession, path: str, bundle: Bundle) -> None:
-    """Write the bundle to ``path``, replacing an earlier one."""
-    bundle.model.write().overwrite().save(f"{path}/model")
-    meta = {"features": bundle.features, "medians": bundle.medians, "cutoff": bundle.cutoff}
+    """Write the bundle to ``path``, replacing an earlier one.
+
+    The model goes to a folder of its own and the metadata, written last, names it.
+    If the job stops in between, the earlier bundle stays whole.
+    """
+    folder = f"model-{uuid.uuid4().hex}"
+    bundle.model.write().save(f"{path}/{folder}")
+    meta = {"features": bundle.features, "medians": bundle.medians, "cutoff": bundle.cutoff, "model": folder}
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{path}/meta"
     )
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Read a bundle; a missing part stops with a message naming it."""
+    """Read a bundle; :class:`MissingSourceError` when none was saved there, and other faults as they are."""
     try:
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
     except AnalysisException as err:
-        raise MissingSourceError(f"bundle metadata not found at {path}/meta") from err
-    try:
-        model = PipelineModel.load(f"{path}/model")
-    except Exception as err:
-        raise MissingSourceError(f"bundle model not found at {path}/model") from err
-    return Bundle(model, meta["features"], meta["medians"], meta["cutoff"])
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingSourceError(f"no bundle at {path}") from err
+    return Bundle(PipelineModel.load(f"{path}/{meta.get('model', 'model')}"), meta["features"], meta["medians"], meta["cutoff"])

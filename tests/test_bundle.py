@@ -3,12 +3,15 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from returnrisk.constants import MODEL_INPUTS
 from returnrisk.operators import scoring, training
 from returnrisk.plans import queries as q
 from returnrisk.sources.bundle import Bundle, load_bundle, save_bundle, scoring_model
+from returnrisk.sources.tables import MissingSourceError
 
 
 def test_reloaded_bundle_gives_identical_probabilities(spark, data_root):
@@ -29,3 +32,17 @@ def test_reloaded_bundle_gives_identical_probabilities(spark, data_root):
     assert all(0.0 <= p <= 1.0 for p in after.values())
     imp = training.feature_importance(again.model)
     assert abs(sum(i for _, _, i in imp) - 1.0) < 1e-9 and len(imp) == 13
+
+
+def test_only_a_missing_bundle_counts_as_missing(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bundle"
+    with pytest.raises(MissingSourceError):
+        load_bundle(spark, path)
+    small = Bundle(Pipeline(stages=[]).fit(spark.range(1)), ["a"], {"a": 1.0}, 2.0)
+    save_bundle(spark, path, small)
+    # A model that was written when the job stopped, before its metadata, changes nothing.
+    small.model.write().save(f"{path}/model-unfinished")
+    assert load_bundle(spark, path).features == ["a"]
+    spark.createDataFrame([("{ damaged",)], "value string").write.mode("overwrite").text(f"{path}/meta")
+    with pytest.raises(ValueError):
+        load_bundle(spark, path)

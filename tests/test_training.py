@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from returnrisk.operators.training import train_boosted, train_forest
+from returnrisk.operators.training import bounded_rows, train_boosted, train_forest
 
 
 def test_a_seed_gives_the_same_scores_for_any_partitioning(spark):
@@ -18,3 +18,18 @@ def test_a_seed_gives_the_same_scores_for_any_partitioning(spark):
             {r.transaction_id: r.probability for r in train(rows.repartition(n), columns, **size).collect()} for n in (1, 7)
         )
         assert len(one) == 80 and one == other
+
+
+def test_rare_labels_are_the_last_to_leave_a_bounded_table(spark):
+    rows = spark.range(20_000).select(
+        F.lit("R1").alias("retailer_id"), F.col("id").alias("transaction_id"), F.lit(7).cast("long").alias("item_id"),
+        (F.col("id") % 100 == 0).cast("int").alias("label"),
+    )
+    kept = lambda most: dict(bounded_rows(rows, most).groupBy("label").count().collect())
+    assert kept(20_000) == {0: 19_800, 1: 200}
+    some = kept(4_000)
+    assert some[1] == 200 and abs(some[0] - 3_800) < 200
+    few = kept(200)
+    assert abs(few[1] - 100) < 40 and abs(few[0] - 100) < 40
+    chosen = bounded_rows(rows, 500)
+    assert chosen.exceptAll(bounded_rows(rows.repartition(9), 500)).count() == 0
