@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = SparkSession.builder.appName("returnrisk").getOrCreate()
     try:
-        read_tables(spark, args.data_dir, source_type=args.source_type)
+        if args.step not in ("train", "score"):
+            read_tables(spark, args.data_dir, source_type=args.source_type)
     except MissingSourceError as err:
         print(f"error: {err}", file=sys.stderr)
         return 2

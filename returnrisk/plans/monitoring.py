@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.constants import DECISION_THRESHOLD, FEATURES, KEY, LABEL
 from returnrisk.functions.columns import nan_to_null
-from returnrisk.operators import backtest, customers, drift, review_budget
+from returnrisk.operators import backtest, customers, drift, linked_accounts, receiptless, review_budget
 from returnrisk.operators.evaluation import decide
 from returnrisk.operators.features import avg_return_amount, high_value_flag, return_to_purchase_ratio
 from returnrisk.operators.history import history_for_all_returns, trailing_base_features
@@ -82,3 +82,14 @@ def score_ledger_returns(spark: SparkSession, data_dir: str, threshold: float =
     })
     scored = score(rows.select(*KEY, "return_time", *FEATURES), bundle)
     return scored.withColumn("fraud_prediction", decide(F.col("fraud_probability"), threshold))
+
+
+def match_receiptless_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely purchase behind each return made without a receipt."""
+    return receiptless.match_receiptless_returns(read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "customers"))
+
+
+def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share transactions, with what their whole group returned."""
+    tables = (read_table(spark, data_dir, t) for t in ("transactions", "customers", "model_data"))
+    return linked_accounts.linked_customers(*tables)

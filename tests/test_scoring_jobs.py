@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.constants import FEATURES, KEY
 from returnrisk.operators import training
+from returnrisk.plans import model_review as model_review_jobs
 from returnrisk.plans import monitoring, saved_table
 from returnrisk.plans import queries as q
 from returnrisk.sources import storage
@@ -139,3 +140,42 @@ def test_drift_index_follows_from_its_bins(spark, folder, upload):
             assert r.psi is None
     same = monitoring.drift.score_drift(upload, upload).collect()
     assert all(r.psi == 0 for r in same)
+
+
+def test_explanations_undo_one_feature_at_a_time(spark, folder, returns):
+    rows = model_review_jobs.explain_flagged_returns(spark, folder, threshold=0.4).collect()
+    medians = q.trained_bundle(spark, folder).medians
+    by_return = {}
+    for r in rows:
+        by_return.setdefault(tuple(r[:3]), []).append(r)
+        assert r.effect == r.fraud_probability - r.typical_probability and r.typical == medians[r.feature]
+        assert r.effect == 0 or r.value != r.typical
+    assert set(by_return) == {tuple(r) for r in returns.where("fraud_probability >= 0.4").select(*KEY).collect()} and rows
+    for explained in by_return.values():
+        ranked = sorted(explained, key=lambda r: r["rank"])
+        assert [r["rank"] for r in ranked] == list(range(1, 14)) and len({r.feature for r in ranked}) == 13
+        assert [r.effect for r in ranked] == sorted((r.effect for r in ranked), reverse=True)
+    # The same change made by hand: a return scored with the median amount.
+    one = next(r for r in rows if r.feature == "amount" and r.effect)
+    where = " and ".join(f"{k} = '{v}'" for k, v in zip(KEY, one))
+    changed = returns.where(where).drop("fraud_probability").withColumn("amount", F.lit(medians["amount"]))
+    assert q.sc.score(changed, q.trained_bundle(spark, folder)).first().fraud_probability == one.typical_probability
+
+
+def test_calibration_never_falls_and_keeps_the_number_of_frauds(spark, folder):
+    rows = sorted(model_review_jobs.calibrate_scores(spark, folder).collect())
+    # Pool neighbours while the share falls: [frauds, rows, distinct scores].
+    pools = []
+    for r in rows:
+        pools.append([r.frauds, r.rows, 1])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    assert [r.calibrated for r in rows] == pytest.approx([f / n for f, n, k in pools for _ in range(k)])
+    assert sum(r.rows * r.calibrated for r in rows) == pytest.approx(sum(r.frauds for r in rows))
+
+
+def test_feature_gain_starts_from_the_existing_features(spark, folder):
+    existing, more, everything = model_review_jobs.measure_feature_gain(spark, folder).collect()
+    assert (existing.f1_gain, existing.roc_auc_gain) == (0, 0) and set(more.features) - set(existing.features) == {"num_true_ret"}
+    assert len(everything.features) == 13 and everything.roc_auc_gain == everything.roc_auc - existing.roc_auc
