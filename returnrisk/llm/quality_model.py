@@ -47,6 +47,8 @@ def encode_passages(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     word = np.cumsum(marks[:-1]) - 1
     grams = data[:-2].astype(np.uint32) << 16 | data[1:-1].astype(np.uint32) << 8 | data[2:] if len(data) > 2 else np.zeros(0, np.uint32)
     inside = np.flatnonzero(word[: len(grams)] >= 0)
+    # Batches hold texts end to end; bytes of the next text are not this one's.
+    inside = inside[inside + 2 < texts.limits[rows[word[inside]] + 1]]
     buckets = (grams[inside] * np.uint32(2654435761)) >> np.uint32(24)
     counts = np.bincount(owner[word[inside]] * BUCKETS + buckets, minlength=n * BUCKETS).reshape(n, BUCKETS)
     features = np.zeros((n, FEATURES), np.float32)

@@ -274,6 +274,17 @@ def test_quality_model_finds_a_bad_passage_on_held_out_documents(spark):
     assert sum((scores[k].score >= 0.3) == k % 2 for k in range(150, 200)) >= 48 and 0 <= scores[900].score <= 1
 
 
+def test_quality_scores_do_not_depend_on_neighbouring_texts(spark):
+    # Short texts with odd edges, since these could borrow from the next one.
+    texts = [f"{edge}{prose(n)}{edge}" for n in (1, 2, 5) for edge in ("", "  ", "$$", "é", "\n\t")] * 3 + ["", None, "x", "!!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = quality_model.AttentionModel(seed=3)
+    alone = {k: r.score for k in range(15) for r in quality_model.score(docs.where(f"doc_id = {k}"), model).collect()}
+    for layout in (docs.coalesce(1), docs.repartition(5), docs.orderBy(F.desc("doc_id"))):
+        found = by_id(quality_model.score(layout, model))
+        assert {k: found[k].score for k in alone} == pytest.approx(alone, abs=1e-5)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
