@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from returnrisk.llm.bit_table import BitTable
 from returnrisk.llm.components import connected_components
-from returnrisk.llm.similar_documents import bitmaps, bounded_pairs, overlap
+from returnrisk.llm.similar_documents import bitmaps, bounded_pairs, gather, overlap
 from returnrisk.llm.storage import saved
 from returnrisk.llm.text import MULTIPLIER, ROW_BITS, Texts, distinct, mix, pieces, separators, signed
 from returnrisk.llm.tiles import ordered, pairs, whole_tiles
@@ -163,20 +163,12 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = []
             for low in range(0, n, 256):
                 rows = np.arange(low, min(low + 256, n))
-                sides = [_gather(limits, values, place[rows + shift]) for shift in (0, n)]
+                sides = [gather(limits, values, place[rows + shift]) for shift in (0, n)]
                 shared, total = overlap(*sides, len(rows))
                 kept.append(shared >= SIMILAR * (total - shared))
             yield part.select(["a", "b"]).filter(pa.array(np.concatenate(kept)))
 
 
-def _gather(limits: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of the chosen sets one after another, with the place of the set in ``chosen``."""
-    sizes = limits[chosen + 1] - limits[chosen]
-    owner = np.repeat(np.arange(len(chosen)), sizes)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return owner, values[limits[chosen][owner] + within]
-
-
 def _links(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     left = texts.select(F.col("line").alias("a"), F.col("words").alias("left"))
     right = texts.select(F.col("line").alias("b"), F.col("words").alias("right"))

@@ -25,6 +25,8 @@ from returnrisk.llm.tiles import ordered, pairs, whole_tiles
 WORDS = 4
 PERCENT = 85
 TILES = 12
+#: Tiles with more sets than this are cut into blocks.
+BLOCK_ROWS = 4_096
 _FACTORS = mix(np.arange(1, TILES + 1, dtype=np.uint64) * np.uint64(MULTIPLIER)) | np.uint64(1)
 
 
@@ -133,13 +135,9 @@ def bounded_pairs(tiles: DataFrame, percent: int, every: bool) -> DataFrame:
     return saved(met.distinct())
 
 
-def _candidates(sets: DataFrame, every: bool) -> DataFrame:
-    return bounded_pairs(sets.select("id", "n", "root", "bits", F.explode("tiles").alias("tile")), PERCENT, every)
-
-
-def _shingle_arrays(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Sorted shingles of the documents among the candidates; a bit table finds them, so that texts need no shuffle."""
-    wanted = BitTable(candidates.select(F.explode(F.array("a", "b")).alias("id")))
+def _shingle_arrays(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Sorted shingles of the documents with the given ids, and some others; a bit table finds them, so that texts need no shuffle."""
+    wanted = BitTable(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = (b.filter(pa.array(wanted.has(b.column("doc_id").to_numpy()))) for b in batches if b.num_rows)
@@ -180,6 +178,66 @@ def _links(candidates: DataFrame, arrays: DataFrame) -> DataFrame:
     return saved(candidates.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_intersect, "a long, b long"))
 
 
+def gather(limits: np.ndarray, values: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the chosen sets one after another, with the place of the set in ``chosen``."""
+    sizes = limits[chosen + 1] - limits[chosen]
+    owner = np.repeat(np.arange(len(chosen)), sizes)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return owner, values[limits[chosen][owner] + within]
+
+
+def _tile_links(found: Sets, limits: np.ndarray, values: np.ndarray) -> list[tuple[int, int]]:
+    """Roots to join, since two of their sets in one tile are similar; at most one pair for each root that is joined."""
+    root, links = found.root.copy(), []
+    starts = np.flatnonzero(np.append(True, found.tile[1:] != found.tile[:-1]))
+    sizes = np.diff(np.append(starts, len(root)))
+    end, i, step = np.repeat(starts + sizes, sizes), np.arange(len(root)), 1
+    while len(i := i[i + step < end[i]]):
+        i = i[found.near(i, i + step)]
+        left = i[root[i] != root[i + step]]
+        left = left[found.may_link(left, left + step)]
+        for at in range(0, len(left), 256):
+            part = left[at : at + 256]
+            part = part[root[part] != root[part + step]]
+            shared, total = overlap(gather(limits, values, part), gather(limits, values, part + step), len(part))
+            for k in part[100 * shared >= found.percent * (total - shared)]:
+                if root[k] != root[k + step]:
+                    links.append((found.root[k], found.root[k + step]))
+                    root[root == root[k + step]] = root[k]
+        step += 1
+    return links
+
+
+def links_between(members: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+    """Pairs of roots (``a``, ``b``) that have similar sets in a common tile.
+
+    ``members`` has ``tile``, ``id``, ``n`` (size of the set) and ``root``; ``arrays`` the
+    sorted values of each ``id`` as ``shingles``.  Only tiles of several roots are read.  Sets
+    are compared exactly where they meet, so what leaves a task is at most one link per set.
+    A large tile is cut into blocks: the sets of its commonest root, which need no
+    comparison with each other, are dealt out, and the others visit every block.
+    """
+    by_root = members.groupBy("tile", "root").agg(F.count("*").alias("n"))
+    tiles = by_root.groupBy("tile").agg(F.count("*").alias("roots"), F.sum("n").alias("rows"), F.max_by("root", "n").alias("main")).where("roots > 1")
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    own = F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    visited = F.when(F.col("root") == F.col("main"), own).otherwise(F.sequence(F.lit(0), blocks - 1))
+    dealt = members.join(tiles.drop("roots"), "tile").select("tile", "id", "n", "root", F.explode(visited).alias("block"))
+    dealt = dealt.select(F.xxhash64("tile", "block").alias("tile"), "id", "n", "root").join(arrays, "id")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_tiles(batches):
+            lists = table.column("shingles").combine_chunks()
+            limits, values = lists.offsets.to_numpy().astype(np.int64), lists.values.to_numpy().view(np.uint64)
+            size = np.diff(limits)
+            bits = bitmaps(np.repeat(np.arange(len(size)), size), values[limits[0] : limits[-1]], size, 4)
+            links = _tile_links(Sets(table.append_column("bits", pa.chunked_array([bits])), percent), limits, values)
+            yield ordered(*np.array(links, np.int64).reshape(-1, 2).T)
+
+    met = dealt.repartition("tile").sortWithinPartitions("tile", "n", "id").mapInArrow(meet, "a long, b long")
+    return saved(met.distinct())
+
+
 def group_similar(docs: DataFrame) -> DataFrame:
     """Join documents whose sets of four-word shingles have a Jaccard similarity of 0.85 or more.
 
@@ -188,8 +246,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     component.
 
     Near neighbours in each tile are checked first and joined to components;
-    then every pair left between two components is checked, so a large group of
-    near copies costs a few checks per member.
+    then tiles that still hold sets of several components have these compared
+    in place, so a large group of near copies costs a few checks per member.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = saved(
@@ -203,18 +261,17 @@ def group_similar(docs: DataFrame) -> DataFrame:
         .groupBy(*same)
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("tiles").alias("tiles"), F.first("bits").alias("bits"))
     )
-    near = _candidates(sets.withColumn("root", F.col("id")), every=False)
-    arrays = _shingle_arrays(docs, near)
-    links = _links(near, arrays)
+    tiles = sets.select("id", "n", F.col("id").alias("root"), "bits", F.explode("tiles").alias("tile"))
+    near = bounded_pairs(tiles, PERCENT, every=False)
+    links = _links(near, _shingle_arrays(docs, near.select(F.explode(F.array("a", "b")).alias("id"))))
     roots = connected_components(links)
 
-    joined = sets.join(roots, sets["id"] == roots["node"], "left").select(sets["*"], F.coalesce("root", "id").alias("root"))
-    rest = _links(_candidates(joined, every=True), arrays)
-    if not rest.isEmpty():
-        roots = connected_components(links.unionByName(rest))
-
-    found = sets.select(*same, "id").join(roots, F.col("id") == F.col("node"), "left")
-    found = found.select(*same, F.coalesce("root", "id").alias("component_id"))
+    joined = sets.join(roots, F.col("id") == F.col("node"), "left").select(*same, "id", "n", "tiles", F.coalesce("root", "id").alias("root"))
+    members = saved(joined.select("id", "n", "root", F.explode("tiles").alias("tile")))
+    mixed = members.groupBy("tile").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("tile")
+    rest = links_between(members, _shingle_arrays(docs, members.join(mixed, "tile").select("id").distinct()), PERCENT)
+    more = connected_components(rest).toDF("root", "lower")
+    found = joined.join(more, "root", "left").select(*same, F.coalesce("lower", "root").alias("component_id"))
     return profiles.select("doc_id", "n_shingles", *same).join(found, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )

@@ -108,6 +108,31 @@ def test_document_groups_equal_brute_force(docs):
     assert set(by_id(kept)) == {k for k in roots if roots[k] == k}
 
 
+@pytest.mark.parametrize("block", [5, 4_096])
+def test_links_in_shared_tiles_equal_brute_force_for_any_block_size(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_documents, "BLOCK_ROWS", block)
+    base = list(range(100))
+    sets = {k: sorted({*base[: 100 - k % 9], *range(1000 + 50 * k, 1000 + 50 * k + k % 17)}) for k in range(90)}
+    # A third of the sets is known to belong together.
+    start = {k: 0 if k % 3 == 0 else k for k in sets}
+    members = spark.createDataFrame([(k % 2, k, len(v), start[k]) for k, v in sets.items()], "tile long, id long, n long, root long")
+    arrays = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    links = similar_documents.links_between(members, arrays, 90).collect()
+    assert len(links) < 90 and all(r.a < r.b for r in links)
+
+    def groups(pairs):
+        root = dict(start)
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            root = {k: low if r == high else r for k, r in root.items()}
+        return root
+
+    similar = lambda a, b: 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b])
+    sets = {k: set(v) for k, v in sets.items()}
+    expected = groups((a, b) for a in sets for b in sets if a < b and a % 2 == b % 2 and similar(a, b))
+    assert groups((r.a, r.b) for r in links) == expected and 2 < len(set(expected.values())) < 60
+
+
 def test_repeated_lines_equal_brute_force(docs):
     places = {(k, n): line for k, t in enumerate(TEXTS) for n, line in enumerate((t or "").split("\n")) if WORD.search(line)}
     sets = {p: {line[i : i + 9] for i in range(max(1, len(line) - 8))} for p, line in places.items()}
