@@ -9,7 +9,7 @@ pairs that the bound lets through have their sorted shingles intersected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -208,22 +208,45 @@ def _tile_links(found: Sets, limits: np.ndarray, values: np.ndarray) -> list[tup
     return links
 
 
-def links_between(members: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+def _contested(found: Sets) -> np.ndarray:
+    """Sets whose bitmaps allow a similar set of another root in their tile."""
+    marked = np.zeros(len(found.tile), bool)
+    starts = np.flatnonzero(np.append(True, found.tile[1:] != found.tile[:-1]))
+    sizes = np.diff(np.append(starts, len(marked)))
+    end, i, step = np.repeat(starts + sizes, sizes), np.arange(len(marked)), 1
+    while len(i := i[i + step < end[i]]):
+        i = i[found.near(i, i + step)]
+        left = i[(found.root[i] != found.root[i + step]) & ~(marked[i] & marked[i + step])]
+        left = left[found.may_link(left, left + step)]
+        marked[left] = marked[left + step] = True
+        step += 1
+    return marked
+
+
+def links_between(members: DataFrame, arrays: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Pairs of roots (``a``, ``b``) that have similar sets in a common tile.
 
-    ``members`` has ``tile``, ``id``, ``n`` (size of the set) and ``root``; ``arrays`` the
-    sorted values of each ``id`` as ``shingles``.  Only tiles of several roots are read.  Sets
-    are compared exactly where they meet, so what leaves a task is at most one link per set.
-    A large tile is cut into blocks: the sets of its commonest root, which need no
-    comparison with each other, are dealt out, and the others visit every block.
+    ``members`` has ``tile``, ``id``, ``n`` (size of the set), ``root`` and ``bits``;
+    ``arrays`` gives the sorted values (``id``, ``shingles``) of the sets in a table of ids.
+    Only tiles of several roots are read, and there only sets that the bitmaps leave
+    in doubt are compared exactly.  Both happens where the sets meet, so what leaves
+    a task is at most one row per set.  A large tile is cut into blocks: the sets of its
+    commonest root, which need no comparison with each other, are dealt out, and the
+    others visit every block.
     """
     by_root = members.groupBy("tile", "root").agg(F.count("*").alias("n"))
     tiles = by_root.groupBy("tile").agg(F.count("*").alias("roots"), F.sum("n").alias("rows"), F.max_by("root", "n").alias("main")).where("roots > 1")
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
     own = F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))
     visited = F.when(F.col("root") == F.col("main"), own).otherwise(F.sequence(F.lit(0), blocks - 1))
-    dealt = members.join(tiles.drop("roots"), "tile").select("tile", "id", "n", "root", F.explode(visited).alias("block"))
-    dealt = dealt.select(F.xxhash64("tile", "block").alias("tile"), "id", "n", "root").join(arrays, "id")
+    dealt = members.join(tiles.drop("roots"), "tile").select("tile", "id", "n", "root", "bits", F.explode(visited).alias("block"))
+    dealt = dealt.select(F.xxhash64("tile", "block").alias("tile"), "id", "n", "root", "bits")
+    in_order = lambda rows: rows.repartition("tile").sortWithinPartitions("tile", "n", "id")
+
+    def doubt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_tiles(batches):
+            chosen = table.select(["tile", "id", "n", "root"]).filter(pa.array(_contested(Sets(table, percent))))
+            yield from chosen.combine_chunks().to_batches()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_tiles(batches):
@@ -234,8 +257,9 @@ def links_between(members: DataFrame, arrays: DataFrame, percent: int) -> DataFr
             links = _tile_links(Sets(table.append_column("bits", pa.chunked_array([bits])), percent), limits, values)
             yield ordered(*np.array(links, np.int64).reshape(-1, 2).T)
 
-    met = dealt.repartition("tile").sortWithinPartitions("tile", "n", "id").mapInArrow(meet, "a long, b long")
-    return saved(met.distinct())
+    contested = saved(in_order(dealt).mapInArrow(doubt, "tile long, id long, n long, root long"))
+    full = contested.join(arrays(contested.select("id").distinct()), "id")
+    return saved(in_order(full).mapInArrow(meet, "a long, b long").distinct())
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -266,10 +290,9 @@ def group_similar(docs: DataFrame) -> DataFrame:
     links = _links(near, _shingle_arrays(docs, near.select(F.explode(F.array("a", "b")).alias("id"))))
     roots = connected_components(links)
 
-    joined = sets.join(roots, F.col("id") == F.col("node"), "left").select(*same, "id", "n", "tiles", F.coalesce("root", "id").alias("root"))
-    members = saved(joined.select("id", "n", "root", F.explode("tiles").alias("tile")))
-    mixed = members.groupBy("tile").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("tile")
-    rest = links_between(members, _shingle_arrays(docs, members.join(mixed, "tile").select("id").distinct()), PERCENT)
+    joined = sets.join(roots, F.col("id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "id"))
+    members = joined.select("id", "n", "root", "bits", F.explode("tiles").alias("tile"))
+    rest = links_between(members, lambda ids: _shingle_arrays(docs, ids), PERCENT)
     more = connected_components(rest).toDF("root", "lower")
     found = joined.join(more, "root", "left").select(*same, F.coalesce("lower", "root").alias("component_id"))
     return profiles.select("doc_id", "n_shingles", *same).join(found, same, "left").select(

@@ -115,9 +115,12 @@ def test_links_in_shared_tiles_equal_brute_force_for_any_block_size(spark, monke
     sets = {k: sorted({*base[: 100 - k % 9], *range(1000 + 50 * k, 1000 + 50 * k + k % 17)}) for k in range(90)}
     # A third of the sets is known to belong together.
     start = {k: 0 if k % 3 == 0 else k for k in sets}
-    members = spark.createDataFrame([(k % 2, k, len(v), start[k]) for k, v in sets.items()], "tile long, id long, n long, root long")
+    sizes = np.array([len(v) for v in sets.values()])
+    bits = similar_documents.bitmaps(np.repeat(np.arange(90), sizes), np.concatenate(list(sets.values())), sizes).to_pylist()
+    rows = [(k % 2, k, len(v), start[k], bits[k]) for k, v in sets.items()]
+    members = spark.createDataFrame(rows, "tile long, id long, n long, root long, bits binary")
     arrays = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
-    links = similar_documents.links_between(members, arrays, 90).collect()
+    links = similar_documents.links_between(members, lambda ids: arrays.join(ids, "id"), 90).collect()
     assert len(links) < 90 and all(r.a < r.b for r in links)
 
     def groups(pairs):
