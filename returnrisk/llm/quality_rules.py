@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.llm.bit_table import BitTable
 from returnrisk.llm.text import Texts, pieces, separators, windows
 
 BUCKETS = 1 << 16
@@ -39,33 +40,47 @@ def _grams(rows: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate([rows, rows[starts]]), hashed.astype(np.int64)
 
 
+def _bucket_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``bucket`` occurs as ``n``; each task sums its own texts first, so it gives at most one row per bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for piece in pieces(batches):
+            found = Texts(piece.column("text"))
+            rows, starts, ends = found.words()
+            counts += np.bincount(_grams(rows, found.hashes(starts, ends))[1], minlength=BUCKETS)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
+
+    return texts.select("text").mapInArrow(run, "bucket long, n long")
+
+
+def _trusted_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The texts of all trusted documents.
+
+    A bit table leaves out most other texts before the join, which is always
+    of the same kind, however many trusted ids there are.
+    """
+    wanted = BitTable(trusted.select("doc_id"))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.has(batch.column("doc_id").to_numpy(zero_copy_only=False))))
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
+    return texts.mapInArrow(likely, "doc_id long, text string").join(trusted.hint("merge"), "doc_id", "left_semi")
+
+
 def fit_ratio(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of trusted to corpus frequency for each bucket, counted over every document.
 
     ``trusted`` has the distinct ids of all trusted documents as ``doc_id``.
-
-    Each task sums its counts first, so at most one row per task and bucket is
-    shuffled.  Without trusted documents all ratios are 0.
+    Without trusted documents all ratios are 0.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corpus, chosen = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for piece in pieces(batches):
-            texts = Texts(piece.column("text"))
-            rows, starts, ends = texts.words()
-            rows, buckets = _grams(rows, texts.hashes(starts, ends))
-            known = piece.column("trusted").to_numpy(zero_copy_only=False)
-            corpus += np.bincount(buckets, minlength=BUCKETS)
-            chosen += np.bincount(buckets[known[rows]], minlength=BUCKETS)
-        seen = np.flatnonzero(corpus)
-        yield pa.record_batch([pa.array(seen), pa.array(corpus[seen]), pa.array(chosen[seen])], ["bucket", "corpus", "chosen"])
-
-    marks = trusted.select(F.col("doc_id").alias("trusted_id"))
-    joined = docs.select(F.col("doc_id").cast("long"), "text").join(marks, F.col("doc_id") == F.col("trusted_id"), "left")
-    texts = joined.select("text", F.col("trusted_id").isNotNull().alias("trusted"))
-    counts = texts.mapInArrow(count, "bucket long, corpus long, chosen long").groupBy("bucket")
+    corpus = _bucket_counts(docs).withColumn("chosen", F.lit(0))
+    chosen = _bucket_counts(_trusted_texts(docs, trusted)).select("bucket", F.lit(0).alias("n"), F.col("n").alias("chosen"))
     table = np.zeros((2, BUCKETS))
-    for row in counts.agg(F.sum("corpus"), F.sum("chosen")).collect():
+    for row in corpus.unionByName(chosen).groupBy("bucket").agg(F.sum("n"), F.sum("chosen")).collect():
         table[:, row[0]] = row[1:]
     corpus, chosen = table
     if not chosen.any():

@@ -244,14 +244,37 @@ def test_personal_data_and_the_words_that_reveal_it(spark, docs):
     found = by_id(personal_data.find_all(docs))
     assert {k for k, r in found.items() if r.entities} == {17}
     assert [TEXTS[17][s.start : s.end] for s in found[17].entities] == ["me@example.org", "10.0.0.1", "4111 1111 1111 1111", "+44 20 7946 0958"]
+    # Other texts show how common the remaining words are.
     rows = [(k, f"{prose(9)} zebulon a@b.org {prose(9)}") for k in range(5)] + [(9, "nobody here")]
-    made = spark.createDataFrame(rows, "doc_id long, text string")
+    others = [(k, " ".join(" ".join(t.split()) for _, t in rows).replace("zebulon a@b.org", "")) for k in range(10, 13)]
+    made = spark.createDataFrame(rows + others, "doc_id long, text string")
     terms = by_id(personal_data.find_all(made))
     assert all([rows[k][1][s.start : s.end] for s in terms[k].terms] == ["zebulon"] for k in range(5)) and not terms[9].terms
     clean = made.select(personal_data.redact(F.col("text"), personal_data.find_spans(F.col("text"), "email")).alias("t"))
     assert sum("[email]" in r.t and "@" not in r.t for r in clean.collect()) == 5
 
 
+def test_a_name_beside_one_address_in_two_texts_reveals_it(spark):
+    # Names and addresses are made up for the test.
+    common = "please write to the office of or call before noon thank you"
+    texts = [f"Please write to Quillfeather {common} q@b.org", f"q@b.org is of Quillfeather {common}"]
+    texts += [texts[0], "only Once c@d.org", "only Twice c@d.org", "Twice is seen here and there", None] + [common] * 9
+    df = spark.createDataFrame([(None if k == 1 else k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = by_id(personal_data.find_all(df))
+    terms = {k: [texts[1 if k is None else k][s.start : s.end] for s in r.terms] for k, r in found.items() if r.terms}
+    assert terms == {0: ["Quillfeather"], None: ["Quillfeather"], 2: ["Quillfeather"], 3: ["only"], 4: ["only"]}
+
+
+def test_spans_equal_a_plain_search_in_texts_with_many_matches(spark):
+    # Addresses are made up for the test.
+    texts = [" ".join(f"é{draw.choice(['x', ' ', '😀 '])}a{k}@b.org" for k in range(n)) for n in (1, 255, 256, 257, 32_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    found = by_id(personal_data.find_all(df))
+    for k, text in enumerate(texts):
+        assert [(s.start, s.end, s.value) for s in found[k].entities] == [(*m.span(), m.group()) for m in email.finditer(text)]
+
+
 def test_transcripts_read_back_and_record_attachments(spark):
     # Made-up turns that quote the control strings.
     turns = [
