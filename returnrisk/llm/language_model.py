@@ -5,11 +5,11 @@ The probability of a word after another is its pair count, smoothed with
 three terms: one of the word, one of the word before, and one of the pair, which
 is 0 for a pair never seen.  So each term can be looked up by itself.
 
-Frequent words and pairs are broadcast, the pairs in a log-frequency Bloom
-filter that holds a pair once for each step of its logarithmic count.  As only
-those above a share of all tokens are in it, what is broadcast has a fixed
-largest size.  The terms of all other words and pairs stay in a table that grows
-with the corpus and is joined to the texts that use them.
+Pair counts are held in log-frequency Bloom filters, which hold a pair once for
+each step of its logarithmic count.  Frequent words and pairs are broadcast; as
+only those above a share of all tokens are, their size has a fixed bound.  All
+others lie in shards that grow in number with the corpus.  Texts ask a shard in
+packed arrays of short hashes and get sums back.
 """
 
 from __future__ import annotations
@@ -23,35 +23,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.llm.storage import saved
-from returnrisk.llm.text import MULTIPLIER, Texts, distinct_counts, mix, pieces, signed, windows
+from returnrisk.llm.text import MULTIPLIER, Texts, distinct_counts, mix, pieces, windows
 
 WORD_SHARE = 1e-5
 PAIR_SHARE = 1e-6
+#: Training tokens for each shard.
+SHARD_TOKENS = 2_000_000
 STEP = 1.3
-PROBES = 5
-BITS_PER_ENTRY = 10
+PROBES = 8
+BITS_PER_ENTRY = 16
 SMOOTHING = 0.1
 PRIOR = 100
 END = np.uint64(0x5851F42D4C957F2D)
+#: Bytes of a word's and a pair's hash within a shard, of a frequent word's place, of a row's place and of a count.
+WORD, PAIR, PLACE, OWNER, COUNT = 6, 4, 3, 2, 6
+PARTS = "shard int, kind int, words binary, pairs binary, numbers binary, owners binary, ids array<long>, docs array<long>"
+STORED, ASKED, OWN = range(3)
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
 class CountFilter:
-    """A Bloom filter that maps hashes to counts within a factor of ``STEP``; absent ones read 0, but for rare errors."""
+    """A Bloom filter that maps hashes to counts within a factor of ``STEP``; absent ones read 0, but for rare errors.
+
+    Equal counts read the same in every filter.
+    """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
-        self.least = counts.min() if len(counts) else 1
-        steps = 1 + np.floor(np.log(counts / self.least) / np.log(STEP) + 1e-9).astype(int)
-        self.size = np.uint64(max(64, int(steps.sum()) * BITS_PER_ENTRY))
-        self.bits = np.zeros(int(self.size), bool)
+        steps = np.floor(np.log(counts) / np.log(STEP) + 1e-9).astype(int)
+        self.base = int(steps.min()) if len(steps) else 0
+        steps += 1 - self.base
+        marks = np.zeros(8 * max(8, int(steps.sum()) * BITS_PER_ENTRY // 8), bool)
+        self.bits = np.zeros(len(marks) // 8, np.uint8)
         for step in range(1, steps.max(initial=0) + 1):
             for places in self._places(hashes[steps >= step], step):
-                self.bits[places] = True
+                marks[places] = True
+        self.bits = np.packbits(marks, bitorder="little")
+
+    @classmethod
+    def read(cls, bits: bytes, base: int) -> CountFilter:
+        """The filter with these ``bits`` and ``base``."""
+        found = cls.__new__(cls)
+        found.bits, found.base = np.frombuffer(bits, np.uint8), base
+        return found
 
     def _places(self, hashes: np.ndarray, step: int) -> Iterator[np.ndarray]:
         value = mix(hashes + np.uint64(step * MULTIPLIER & (1 << 64) - 1))
         stride = (value >> np.uint64(32)) | np.uint64(1)
         for _ in range(PROBES):
-            yield (value % self.size).astype(np.int64)
+            yield (value % np.uint64(8 * len(self.bits))).astype(np.int64)
             value = value + stride
 
     def count(self, hashes: np.ndarray) -> np.ndarray:
@@ -61,23 +80,24 @@ class CountFilter:
         while len(alive):
             hit = np.ones(len(alive), bool)
             for places in self._places(hashes[alive], step):
-                hit &= self.bits[places]
+                hit &= (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
             alive = alive[hit]
             steps[alive] = step
             step += 1
-        return np.where(steps > 0, self.least * STEP ** (steps - 0.5), 0.0)
+        return np.where(steps > 0, STEP ** (self.base + steps - 0.5), 0.0)
 
 
 @dataclass
 class Model:
-    """What every worker gets, and the table of all other words and pairs that stays distributed."""
+    """What every worker gets, and the table of shards that stays distributed."""
 
     words: np.ndarray
     counts: np.ndarray
     pairs: CountFilter
     tokens: int
     vocabulary: int
-    table: DataFrame | None
+    shards: int
+    table: DataFrame | None = None
 
     def probability(self, count):
         """Smoothed probability of a word seen ``count`` times."""
@@ -117,90 +137,186 @@ def _count(texts: DataFrame, hashes_of) -> DataFrame:
     return texts.select("text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, words: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """Count every word pair: ``hash``, ``n``, ``uses`` (count of a frequent second word, else 0) and ``second``.
+def _pack(values: np.ndarray, size: int) -> bytes:
+    """The lowest ``size`` bytes of each value."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _unpack(data: bytes, size: int) -> np.ndarray:
+    values = np.zeros((len(data) // size, 8), np.uint8)
+    values[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
+    return values.view("<u8").ravel()
+
+
+def _sums(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, with the sum of each."""
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, n, minlength=len(keys)).astype(np.int64)
 
-    ``second`` is the hash of a second word that is not frequent, and else that of the pair, which spreads over all tasks.
+
+def _pairs(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before, or 0 for the first of a row."""
+    pairs = np.zeros(len(rows), np.uint64)
+    at, pairs_found = windows(rows, hashes, 2)
+    pairs[at + 1] = pairs_found | np.uint64(1 << 32)
+    return pairs
+
+
+def _spread(words: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Shards with the places of their tokens and how many of these are rare words, which come first.
+
+    Rare words lie in the shard of the word, so that it knows their counts; others in that of the pair.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((words, counts))
+    shard = (np.where(frequent, pairs, words) % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((frequent, shard))
+    found, first = np.unique(shard[order], return_index=True)
+    for number, places in zip(found.tolist(), np.split(order, first[1:])):
+        yield number, places, int(np.count_nonzero(~frequent[places]))
+
+
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    fields = [("shard", pa.int32()), ("kind", pa.int32()), *((c, pa.binary()) for c in ("words", "pairs", "numbers", "owners"))]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([*fields, ("ids", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64()))]))
+
+
+def _in_broadcast(pairs: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
+    """Pairs as the broadcast filter knows them: by their hash within a shard, and the shard."""
+    return (pairs << np.uint64(32)) | np.asarray(shard, np.uint64)
+
+
+def _count_pairs(texts: DataFrame, model: Model) -> DataFrame:
+    """Counts of word pairs for each shard; tasks sum two million tokens at a time first."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def sums(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        pair, word = map(np.concatenate, zip(*waiting))
-        pair, first, n = np.unique(pair, return_index=True, return_counts=True)
-        place = _find(shared.value[0], word[first])
-        uses = np.where(place >= 0, np.append(shared.value[1], 0)[place], 0)
-        second = np.where(place >= 0, pair, word[first])
-        return pa.record_batch([signed(second), signed(pair), pa.array(uses), pa.array(n)], ["second", "hash", "uses", "n"])
+        words, pairs = map(np.concatenate, zip(*waiting))
+        # The first word of a text has no pair, but is counted like the others.
+        _, first, n = np.unique(np.where(pairs == 0, mix(words), pairs), return_index=True, return_counts=True)
+        words, pairs = words[first], pairs[first]
+        frequent = _find(shared.value.words, words) >= 0
+        used = (pairs != 0) | ~frequent
+        words, pairs, frequent, n = words[used], pairs[used], frequent[used], n[used]
+        return _batch([
+            {
+                "shard": shard, "kind": STORED, "words": _pack(words[places[:rare]] >> np.uint64(16), WORD),
+                "pairs": _pack(pairs[places] >> np.uint64(32), PAIR), "numbers": _pack(n[places], COUNT),
+            }
+            for shard, places, rare in _spread(words, pairs, frequent, shared.value.shards)
+        ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
         for piece in pieces(batches):
             rows, hashes = _tokens(Texts(piece.column("text"), lower=True))
-            at, pair = windows(rows, hashes, 2)
-            waiting.append((pair, hashes[at + 1]))
-            held += len(pair)
+            waiting.append((hashes, _pairs(rows, hashes)))
+            held += len(hashes)
             if held > 2_000_000:
                 yield sums(waiting)
                 waiting, held = [], 0
         if held:
             yield sums(waiting)
 
-    counted = texts.select("text").mapInArrow(run, "second long, hash long, uses long, n long")
-    return counted.repartition("second").groupBy("second", "hash", "uses").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(run, PARTS)
+
+
+def _build_shards(counted: DataFrame, model: Model) -> DataFrame:
+    """One row per shard: its rare words with their counts, the filter of its pairs, and the frequent pairs left out of it."""
+    least = model.tokens * PAIR_SHARE
+
+    def build(shard: int, parts: list[dict]) -> pa.RecordBatch:
+        rare, often, words = [], [], []
+        for part in parts:
+            word, pair, n = _unpack(part["words"], WORD), _unpack(part["pairs"], PAIR), _unpack(part["numbers"], COUNT)
+            k = len(word)
+            words.append((word, n[:k]))
+            rare.append((pair[:k][pair[:k] > 0], n[:k][pair[:k] > 0]))
+            often.append((pair[k:], n[k:]))
+        (words, uses), (rare, rare_n), (pairs, n) = (_sums(*map(np.concatenate, zip(*x))) for x in (words, rare, often))
+        shared = n >= least
+        filter_ = CountFilter(np.concatenate([rare, pairs[~shared]]), np.concatenate([rare_n, n[~shared]]))
+        return _batch([{
+            "shard": shard, "kind": STORED, "words": _pack(words, WORD), "numbers": _pack(uses, COUNT), "pairs": filter_.bits.tobytes(),
+            "ids": [filter_.base], "owners": _pack(pairs[shared], PAIR), "docs": n[shared].tolist(),
+        }])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts = None, []
+        for batch in batches:
+            for part in batch.to_pylist():
+                if parts and part["shard"] != shard:
+                    yield build(shard, parts)
+                    parts = []
+                shard = part["shard"]
+                parts.append(part)
+        if parts:
+            yield build(shard, parts)
+
+    return counted.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, PARTS)
 
 
 def train(texts: DataFrame) -> Model:
     """Count the words and word pairs of every text (column ``text``; null is empty)."""
     table = saved(_count(texts, lambda t: _tokens(t)[1]))
     tokens, vocabulary = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_frequent = F.col("n") >= tokens * WORD_SHARE
-    frequent = table.where(is_frequent).toPandas()
+    frequent = table.where(F.col("n") >= tokens * WORD_SHARE).toPandas()
     words = frequent["hash"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, counts = words[order], frequent["n"].to_numpy(np.int64)[order]
-    model = Model(words, counts, CountFilter(words[:0], counts[:0]), tokens, vocabulary, None)
-
-    rare = table.where(~is_frequent)
-    seconds = rare.select(F.col("hash").alias("second"), F.col("n").alias("rare_uses"))
-    uses = F.when(F.col("uses") > 0, F.col("uses")).otherwise(F.col("rare_uses"))
-    stored = F.coalesce((F.col("uses") > 0) & (F.col("n") >= tokens * PAIR_SHARE), F.lit(False))
-    pairs = saved(
-        _count_pairs(texts, words, counts)
-        .join(seconds, "second", "left")
-        .select("hash", "n", stored.alias("stored"), F.log10(1 + F.col("n") / (PRIOR * model.probability(uses))).alias("score"))
-    )
-    common = pairs.where("stored").select("hash", "n").toPandas()
-    model.pairs = CountFilter(common["hash"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64))
-
-    before = F.when(F.col("hash") != int(END.view(np.int64)), F.log10(PRIOR / (PRIOR + F.col("n")))).otherwise(0.0)
-    others = pairs.where("not stored").select("hash", F.lit(0).cast("long").alias("uses"), "score")
-    model.table = rare.select("hash", F.col("n").alias("uses"), before.alias("score")).unionByName(others)
+    none = CountFilter(words[:0], counts[:0])
+    model = Model(words, counts, none, tokens, vocabulary, 1 + tokens // SHARD_TOKENS)
+
+    shards = saved(_build_shards(_count_pairs(texts, model), model))
+    often = shards.where(F.size("docs") > 0).select("shard", "owners", "docs").collect()
+    if often:
+        hashes = np.concatenate([_in_broadcast(_unpack(row.owners, PAIR), row.shard) for row in often])
+        model.pairs = CountFilter(hashes, np.concatenate([row.docs for row in often]))
+    empty = {"owners": F.lit(None).cast("binary"), "docs": F.lit(None).cast("array<long>")}
+    model.table = shards.withColumns(empty)
     return model
 
 
-def _local(t: Texts, model: Model) -> tuple[np.ndarray, ...]:
-    """Per row, tokens and the sums over what is broadcast; then the rows, hashes and counts of all other words and pairs.
-
-    Words that are not broadcast are taken as never seen here.
-    """
-    rows, hashes = _tokens(t)
-    places = _find(model.words, hashes)
-    common = places >= 0
-    counts = np.where(common, np.append(model.counts, 0)[places], 0)
+def _ask(texts: list[tuple], model: Model) -> pa.RecordBatch:
+    """Sums of some texts over what is broadcast, and a question to each shard that knows more of their words and pairs."""
+    ids, docs, sizes, hashes, pairs = (np.concatenate(x) if k != 1 else sum(x, []) for k, x in enumerate(zip(*texts)))
+    rows = np.repeat(np.arange(len(ids)), sizes)
+    place = _find(model.words, hashes)
+    frequent = place >= 0
+    counts = np.where(frequent, np.append(model.counts, 0)[place], 0)
     alone = model.probability(counts)
-    plain = np.log10(alone)
-    full = plain + np.where(hashes != END, np.log10(PRIOR / (PRIOR + counts)), 0)
-
-    at, pairs = windows(rows, hashes, 2)
-    second = at + 1
-    seen = np.where(common[second], model.pairs.count(pairs), 0)
-    full[second] += np.log10(1 + seen / (PRIOR * alone[second]))
-
-    left = seen == 0
-    owner, others = np.concatenate([rows[~common], rows[second][left]]), np.concatenate([hashes[~common], pairs[left]])
-    _, index, n = np.unique(others ^ mix(owner), return_index=True, return_counts=True)
-    sums = [np.bincount(rows, x, minlength=t.rows) for x in (common, plain, full)]
-    return np.bincount(rows, minlength=t.rows), *sums, owner[index], others[index], n
+    seen = np.zeros(len(rows))
+    asked = frequent & (pairs != 0)
+    seen[asked] = model.pairs.count(_in_broadcast(pairs[asked] >> np.uint64(32), pairs[asked] % np.uint64(model.shards)))
+    plain = np.where(frequent, np.log10(alone), 0)
+    before = np.where(frequent & (hashes != END), np.log10(PRIOR / (PRIOR + counts)), 0)
+    full = plain + before + np.log10(1 + seen / (PRIOR * alone))
+    sums = [sizes, *(np.bincount(rows, x, minlength=len(ids)) for x in (frequent, plain, full))]
+    parts = [{"shard": int(ids[0]) % model.shards, "kind": OWN, "ids": ids, "docs": docs, "numbers": np.array(sums, "<f8").tobytes()}]
+
+    left = ~frequent | (asked & (seen == 0))
+    rows, hashes, pairs, place, frequent = (x[left] for x in (rows, hashes, pairs, place, frequent))
+    for shard, places, rare in _spread(hashes, pairs, frequent, model.shards):
+        owners, owner = np.unique(rows[places], return_inverse=True)
+        parts.append({
+            "shard": shard, "kind": ASKED, "words": _pack(hashes[places[:rare]] >> np.uint64(16), WORD),
+            "pairs": _pack(pairs[places] >> np.uint64(32), PAIR), "numbers": _pack(place[places[rare:]], PLACE),
+            "owners": _pack(owner, OWNER), "ids": ids[owners],
+        })
+    return _batch(parts)
+
+
+def _answer(part: dict, words: np.ndarray, uses: np.ndarray, pairs: CountFilter, model: Model) -> list[np.ndarray]:
+    """Sums per row of what a shard knows about the words and pairs of a question."""
+    word, owner = _unpack(part["words"], WORD), _unpack(part["owners"], OWNER).astype(np.int64)
+    rare = len(word)
+    place = _find(words, word)
+    counts = np.where(place >= 0, np.append(uses, 0)[place], 0)
+    alone = model.probability(np.concatenate([counts, model.counts[_unpack(part["numbers"], PLACE).astype(np.int64)]]))
+    asked = _unpack(part["pairs"], PAIR)
+    full = np.log10(1 + np.where(asked > 0, pairs.count(asked), 0) / (PRIOR * alone))
+    plain = np.log10(alone[:rare])
+    full[:rare] += plain + np.where(word != END >> np.uint64(16), np.log10(PRIOR / (PRIOR + counts)), 0)
+    total = lambda owner, x: np.bincount(owner, x, minlength=len(part["ids"]))
+    return [np.zeros(len(part["ids"])), total(owner[:rare], counts > 0), total(owner[:rare], plain), total(owner, full)]
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -211,44 +327,47 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     ``score`` (from the whole model).  Exact copies of a row give one row.  A
     null or empty text has only its end.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        replace(model, table=None)
-    )
-    own = ["n_tokens", "n_known", "base_score", "score"]
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held, owners = [], 0, 0
         for piece in pieces(batches):
-            n_tokens, known, plain, full, rows, hashes, n = _local(Texts(piece.column("text"), lower=True), shared.value)
-            every, k = np.arange(len(n_tokens)), len(rows)
-            ids = [piece.column(c).take(pa.array(np.concatenate([every, rows]))) for c in ("doc_id", "copy")]
-            hashed = signed(np.concatenate([mix(every + np.uint64(1)), hashes]))
-            spread = lambda x: pa.array(np.concatenate([x, np.zeros(k, x.dtype)]))
-            sums = [spread(x) for x in (n_tokens, known.astype(np.int64), plain, full)]
-            other = pa.array(np.arange(len(every) + k) >= len(every))
-            values = [*ids, hashed, pa.array(np.concatenate([0 * every, n])), pa.StructArray.from_arrays(sums, own, mask=other)]
-            yield pa.record_batch(values, ["doc_id", "copy", "hash", "n", "own"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), "text")
-    parts = texts.mapInArrow(
-        run,
-        "doc_id long, copy long, hash long, n long, own struct<n_tokens:long,n_known:long,base_score:double,score:double>",
-    )
-    found = model.table.select("hash", "uses", F.col("score").alias("term"))
-    word = F.when(F.col("uses") > 0, F.col("n") * F.log10(model.probability(F.col("uses")) / model.probability(0))).otherwise(0.0)
-    total = lambda name, more: F.sum(F.coalesce(f"own.{name}", F.lit(0)) + more).alias(name)
-    return (
-        parts.join(found, "hash", "left")
-        .groupBy("doc_id", "copy")
-        .agg(
-            F.count("own").alias("rows"),
-            F.sum("own.n_tokens").alias("n_tokens"),
-            total("n_known", F.when(F.col("uses") > 0, F.col("n")).otherwise(0)),
-            total("base_score", word),
-            total("score", word + F.coalesce(F.col("n") * F.col("term"), F.lit(0.0))),
-        )
-        .select(
-            "doc_id",
-            *((F.col(c) / F.col("rows")).cast("long").alias(c) for c in ("n_tokens", "n_known")),
-            *((F.col(c) / F.col("rows")).alias(c) for c in ("base_score", "score")),
-        )
-    )
+            if owners + piece.num_rows > 1 << 8 * OWNER:
+                yield _ask(waiting, shared.value)
+                waiting, held, owners = [], 0, 0
+            rows, hashes = _tokens(Texts(piece.column("text"), lower=True))
+            sizes = np.bincount(rows, minlength=piece.num_rows)
+            waiting.append((piece.column("id").to_numpy(), piece.column("doc_id").to_pylist(), sizes, hashes, _pairs(rows, hashes)))
+            held, owners = held + len(hashes), owners + piece.num_rows
+            if held > 500_000:
+                yield _ask(waiting, shared.value)
+                waiting, held, owners = [], 0, 0
+        if waiting:
+            yield _ask(waiting, shared.value)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.uint64)
+        shard, known = None, None
+        for batch in batches:
+            for k in range(batch.num_rows):
+                part = batch.slice(k, 1).to_pylist()[0]
+                if part["shard"] != shard:
+                    shard, known = part["shard"], (none, none, CountFilter(none, none))
+                if part["kind"] == STORED:
+                    filter_ = CountFilter.read(part["pairs"], part["ids"][0])
+                    known = _unpack(part["words"], WORD), _unpack(part["numbers"], COUNT), filter_
+                    continue
+                own = part["kind"] == OWN
+                sums = np.frombuffer(part["numbers"], "<f8").reshape(4, -1) if own else _answer(part, *known, shared.value)
+                ids = pa.array(part["ids"], pa.int64())
+                docs = pa.array(part["docs"] if own else [None] * len(ids), pa.int64())
+                yield pa.record_batch([ids, docs, pa.array(np.full(len(ids), int(own))), *(pa.array(x.astype(float)) for x in sums)], ["id", "doc_id", "rows", *SUMS])
+
+    texts = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("id"), F.col("doc_id").cast("long"), "text")
+    parts = model.table.unionByName(texts.mapInArrow(ask, PARTS)).repartition("shard").sortWithinPartitions("shard", "kind")
+    found = parts.mapInArrow(answer, "id long, doc_id long, rows long, " + ", ".join(f"{c} double" for c in SUMS))
+    rows = F.sum("rows")
+    return found.groupBy("id").agg(
+        F.max("doc_id").alias("doc_id"),
+        *(F.round(F.sum(c) / rows).cast("long").alias(c) for c in SUMS[:2]), *((F.sum(c) / rows).alias(c) for c in SUMS[2:]),
+    ).drop("id")

@@ -187,9 +187,10 @@ def test_language_scores_equal_plain_counts(docs):
         assert found[k].base_score == pytest.approx(base) and found[k].score < 0
 
 
-@pytest.mark.parametrize("share, error", [(None, 0.06), (0.02, 0.06), (2, 1e-9)])
-def test_language_scores_use_every_word_pair_however_rare(spark, monkeypatch, share, error):
+@pytest.mark.parametrize("share, tokens", [(None, 10**6), (0.02, 10**6), (2, 10**6), (2, 100), (0.02, 100)])
+def test_language_scores_use_every_word_pair_however_rare(spark, monkeypatch, share, tokens):
     """The larger the share that a frequent word or pair needs, the fewer are broadcast; with 2 none is."""
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", tokens)
     if share:
         monkeypatch.setattr(language_model, "WORD_SHARE", share)
         monkeypatch.setattr(language_model, "PAIR_SHARE", share)
@@ -199,11 +200,19 @@ def test_language_scores_use_every_word_pair_however_rare(spark, monkeypatch, sh
     seen, total = Counter(w for ws in words[:30] for w in ws), 30 * 51
     pairs = Counter(p for ws in words[:30] for p in zip(ws, ws[1:]))
     alone = lambda w: (seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))
-    after = lambda h, w: (pairs[h, w] + 100 * alone(w)) / (seen[h] + 100)
+    step = lambda n: 1.3 ** (math.floor(math.log(n, 1.3) + 1e-9) + 0.5) if n else 0
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(language_model.score(df, language_model.train(df.where("doc_id < 30"))))
+    exact = 0
     for k, ws in enumerate(words):
-        assert found[k].score == pytest.approx(math.log10(alone(ws[0])) + sum(math.log10(after(*p)) for p in zip(ws, ws[1:])), rel=error)
+        scores = [
+            math.log10(alone(ws[0])) + sum(math.log10((count(pairs[h, w]) + 100 * alone(w)) / (seen[h] + 100)) for h, w in zip(ws, ws[1:]))
+            for count in (float, step)
+        ]
+        assert found[k].score == pytest.approx(scores[0], rel=0.06)
+        exact += found[k].score == pytest.approx(scores[1], rel=1e-9)
+    # Filters may take a pair for another one now and then.
+    assert exact >= 36
 
 
 def test_count_filter_reads_counts_back_within_a_step():
