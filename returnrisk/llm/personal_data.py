@@ -1,10 +1,11 @@
-"""Find personal data, and the words beside it that would give it away.
+"""Find personal data, and the words that would give it away.
 
 Emails, IP addresses, card and phone numbers are found by pattern.  Removing
-them is not always enough: a word that the corpus shows beside one protected
-value and hardly anywhere else still reveals it.  Its disclosure is the share
-of all its uses that stand beside that value, smoothed by the number of
-different texts which show both: a word seen once tells little.
+them is not always enough: a word that the corpus shows in texts with one
+protected value and hardly anywhere else still reveals it, wherever in these
+texts it stands.  Its disclosure is the share of all its uses that are in texts
+with that value, smoothed by the number of different texts which show both: a
+word seen once tells little.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ PATTERNS = {
 #: A text without this has no match of the kind.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 WORD = r"[^\x20\x09-\x0D]+"
-#: Words that begin at most this many characters before or after a value are beside it.
-NEAR_CHARS = 100
-#: As many texts that don't show a word beside the value are added to those that do.
+#: Words and values that may overlap are looked up by stretches of this many characters.
+STRETCH = 100
+#: As many texts that don't show a word together with the value are added to those that do.
 PRIOR_TEXTS = 1
-#: Words whose disclosure is above this reveal the value.  As it is a half, a word can reveal one value at most.
+#: Words whose disclosure is above this reveal the value.  As it is a half, both must be in two different texts at least.
 DISCLOSURE = 0.5
 #: Running sums are taken within blocks of this many entries and then over the blocks, as each step copies a whole array.
 BLOCK = 256
@@ -118,56 +119,64 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return texts.withColumn("entities", F.concat(*(find_spans(F.col("text"), kind) for kind in PATTERNS)))
 
 
-def words_beside(found: DataFrame) -> DataFrame:
-    """Each word beside a protected value, once per different text and place.
+def _stretches(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(F.floor(start / STRETCH), F.floor((end - 1) / STRETCH))).alias("stretch")
 
-    Returns ``copy`` (hash of the text), ``times`` (rows with that text),
-    ``value``, ``word``, ``start`` and ``end``.  A word that touches any
-    protected value is part of it and left out.
+
+def texts_by_value(texts: DataFrame) -> DataFrame:
+    """``copy`` and ``group`` for each text that shares a protected value with another text.
+
+    Values found in exactly the same texts are disclosed by the same words, so they form one group.
     """
-    texts = found.where(F.size("entities") > 0).groupBy(F.xxhash64("text").alias("copy")).agg(
-        F.first("text").alias("text"), F.first("entities").alias("entities"), F.count("*").alias("times")
-    )
+    values = texts.select("copy", F.explode(F.array_distinct(F.transform("entities", lambda e: e["value"]))).alias("value"))
+    marks = [F.bit_xor(F.xxhash64("copy", F.lit(k))) for k in range(2)]
+    shared = values.groupBy("value").agg(F.count("*").alias("texts"), F.struct(*marks).alias("group")).where("texts > 1")
+    return values.join(shared, "value").select("copy", "group").distinct()
+
+
+def words_of(texts: DataFrame) -> DataFrame:
+    """Each word of each text, with its place.  A word that touches a protected value is part of it and left out."""
     words = texts.select("copy", "times", F.explode(_places(F.col("text"), WORD)).alias("w")).select(
-        "copy", "times", F.col("w.value").alias("word"), F.col("w.start").alias("start"),
-        (F.col("w.start") + F.length("w.value")).alias("end"), F.floor(F.col("w.start") / NEAR_CHARS).alias("stretch"),
+        "copy", "times", F.col("w.value").alias("word"), F.col("w.start").alias("start"), (F.col("w.start") + F.length("w.value")).alias("end")
     )
-    # A value meets only the words of its own stretches of text and of the neighbouring ones.
-    first, last = F.floor(F.col("e.start") / NEAR_CHARS) - 1, F.floor(F.col("e.end") / NEAR_CHARS) + 1
-    values = texts.select("copy", F.explode("entities").alias("e")).select("copy", "e", F.explode(F.sequence(first, last)).alias("stretch"))
-    before = (F.col("end") <= F.col("e.start")) & (F.col("start") >= F.col("e.start") - NEAR_CHARS)
-    after = (F.col("start") >= F.col("e.end")) & (F.col("start") <= F.col("e.end") + NEAR_CHARS)
+    values = texts.select("copy", F.explode("entities").alias("e")).select("copy", "e", _stretches(F.col("e.start"), F.col("e.end")))
     touches = (F.col("end") > F.col("e.start")) & (F.col("start") < F.col("e.end"))
-    met = words.join(values, ["copy", "stretch"]).groupBy("copy", "times", "word", "start", "end")
-    beside = met.agg(F.max(touches).alias("inside"), F.collect_set(F.when(before | after, F.col("e.value"))).alias("values"))
-    return beside.where("not inside").select("copy", "times", F.explode("values").alias("value"), "word", "start", "end")
+    parts = words.select("copy", "start", "end", _stretches(F.col("start"), F.col("end"))).join(values, ["copy", "stretch"]).where(touches)
+    return words.join(parts.select("copy", "start").distinct(), ["copy", "start"], "left_anti")
 
 
-def revealing_words(found: DataFrame, beside: DataFrame) -> DataFrame:
-    """Words that disclose a protected value: ``value``, ``word`` and ``disclosure``.
+def revealing_words(found: DataFrame, words: DataFrame, holders: DataFrame) -> DataFrame:
+    """Words that disclose a group of protected values: ``word``, ``group`` and ``disclosure``.
 
     The disclosure of a word is the share of its uses in the whole corpus that
-    are beside the value, times n / (n + ``PRIOR_TEXTS``) for n different texts
-    that show both.  Of values with equally many uses of a word, one is named.
+    are in texts with the value, times n / (n + ``PRIOR_TEXTS``) for n different
+    texts that show both.
     """
-    pairs = beside.groupBy("value", "word").agg(F.sum("times").alias("near"), F.countDistinct("copy").alias("texts"))
-    # Only the value that a word is beside most often can have more than half of its uses.
-    most = pairs.groupBy("word").agg(F.max(F.struct("near", "texts", "value")).alias("m")).select("word", "m.*")
+    counts = words.groupBy("copy", "word").agg(F.sum("times").alias("near"))
     uses = found.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).groupBy("word")
+    # A word used mostly in other texts discloses no value of these.
+    shown = counts.groupBy("word").agg(F.sum("near").alias("shown"), F.count("*").alias("in_texts")).where("in_texts > 1")
+    possible = shown.join(uses.agg(F.count("*").alias("uses")), "word").where(F.col("shown") / F.col("uses") > DISCLOSURE)
+    pairs = counts.join(possible.select("word", "uses"), "word").join(holders, "copy").groupBy("word", "uses", "group")
     disclosure = F.col("near") / F.col("uses") * F.col("texts") / (F.col("texts") + PRIOR_TEXTS)
-    known = most.join(uses.agg(F.count("*").alias("uses")), "word")
-    return known.select("value", "word", disclosure.alias("disclosure")).where(F.col("disclosure") > DISCLOSURE)
+    both = pairs.agg(F.sum("near").alias("near"), F.count("*").alias("texts"))
+    return both.select("word", "group", disclosure.alias("disclosure")).where(F.col("disclosure") > DISCLOSURE)
 
 
 def find_all(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``entities`` and ``terms``: patterns found, and revealing words beside them, as spans.
+    """``doc_id``, ``entities`` and ``terms``: patterns found, and words of the text that reveal them, as spans.
 
     One row per distinct row of ``docs``; a null or empty text has no spans.
     """
     found = find_entities(docs)
-    beside = saved(words_beside(found))
+    texts = saved(found.where(F.size("entities") > 0).groupBy(F.xxhash64("text").alias("copy")).agg(
+        F.first("text").alias("text"), F.first("entities").alias("entities"), F.count("*").alias("times")
+    ))
+    holders = saved(texts_by_value(texts))
+    words = saved(words_of(texts.join(holders, "copy", "left_semi")))
     term = F.struct(F.lit("term").alias("kind"), "start", "end", F.col("word").alias("value"))
-    terms = beside.join(revealing_words(found, beside), ["value", "word"]).groupBy("copy").agg(F.array_sort(F.collect_set(term)).alias("terms"))
+    disclosed = revealing_words(found, words, holders).join(holders, "group").select("copy", "word").distinct()
+    terms = words.join(disclosed, ["copy", "word"]).groupBy("copy").agg(F.array_sort(F.collect_set(term)).alias("terms"))
     terms = terms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
     keyed = found.select("doc_id", F.xxhash64("text").alias("copy"), salt.alias("salt"), "entities").distinct()

@@ -274,6 +274,16 @@ def test_a_name_beside_one_address_in_two_texts_reveals_it(spark):
     assert terms == {0: ["Quillfeather"], None: ["Quillfeather"], 2: ["Quillfeather"], 3: ["only"], 4: ["only"]}
 
 
+def test_a_name_far_from_the_address_reveals_it_too(spark):
+    # Names and addresses are made up for the test.
+    filler = " ".join(["common"] * 200)
+    texts = [f"Quillfeather {filler} q@b.org r@b.org", f"r@b.org q@b.org {filler} {filler} Quillfeather x", f"{filler} x y"] + [filler] * 5
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(personal_data.find_all(df))
+    terms = {k: [texts[k][s.start : s.end] for s in r.terms] for k, r in found.items() if r.terms}
+    assert terms == {0: ["Quillfeather"], 1: ["Quillfeather"]}
+
+
 def test_spans_equal_a_plain_search_in_texts_with_many_matches(spark):
     # Addresses are made up for the test.
     texts = [" ".join(f"é{draw.choice(['x', ' ', '😀 '])}a{k}@b.org" for k in range(n)) for n in (1, 255, 256, 257, 32_000)]
