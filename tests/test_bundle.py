@@ -4,12 +4,14 @@ import os
 import tempfile
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from returnrisk.constants import MODEL_INPUTS
 from returnrisk.operators import scoring, training
 from returnrisk.plans import queries as q
+from returnrisk.sources import forest
 from returnrisk.sources.bundle import Bundle, load_bundle, save_bundle, scoring_model
 from returnrisk.sources.tables import MissingSourceError
 
@@ -46,3 +48,30 @@ def test_only_a_missing_bundle_counts_as_missing(spark):
     spark.createDataFrame([("{ damaged",)], "value string").write.mode("overwrite").text(f"{path}/meta")
     with pytest.raises(ValueError):
         load_bundle(spark, path)
+
+
+def test_tasks_score_with_arrays_of_trees_exactly_as_spark_ml_does(spark, monkeypatch):
+    rows = spark.range(3000).select(
+        F.lit("R1").alias("retailer_id"), F.col("id").alias("transaction_id"), F.lit(7).cast("long").alias("item_id"),
+        *[(F.xxhash64("id", F.lit(k)) % 1000 / 1000).alias(c) for k, c in enumerate(("x0", "x1"))],
+    ).withColumn("label", (F.col("x0") * F.col("x1") > 0.1).cast("int")).cache()
+    fitted = training.fit_forest(rows, ["x0", "x1"], trees=7, depth=12)
+    # Room for about two trees in each part.
+    monkeypatch.setattr(forest, "NODES_IN_PART", fitted.stages[-1].totalNumNodes // 3)
+    plain = fitted.transform(rows).select("transaction_id", vector_to_array("_probability")[1].alias("p"))
+    scored = training._scored(fitted, rows)
+    assert {r.transaction_id: r.probability for r in scored.collect()} == {r.transaction_id: r.p for r in plain.collect()}
+    # Each task would get the tree objects anew with Spark ML's own function.
+    assert "ArrowEvalPython" in scored._jdf.queryExecution().toString()
+    assert training._scored(fitted, rows.where("x0 > 2")).count() == 0
+
+
+def test_loading_a_bundle_does_not_build_its_trees(spark, monkeypatch):
+    one = spark.createDataFrame([(0, 0.0), (1, 1.0)] * 9, "label int, x double").select(
+        "label", "x", *[F.lit(k).alias(k) for k in ("retailer_id", "transaction_id", "item_id")]
+    )
+    fitted = training.fit_forest(one, ["x"], trees=2)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/bundle"
+    save_bundle(spark, path, Bundle(fitted, ["x"], {"x": 1.0}, 2.0))
+    monkeypatch.setattr(PipelineModel, "load", lambda path: pytest.fail("the model was loaded"))
+    assert load_bundle(spark, path).importances == fitted.stages[-1].featureImportances.toArray().tolist()
