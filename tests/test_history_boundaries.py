@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from returnrisk.operators import history
 from returnrisk.operators.history import history_features, num_true_ret_inclusive
 from returnrisk.sources.schemas import CUSTOMERS, TRANSACTIONS
 
@@ -111,3 +112,20 @@ def test_transaction_with_items_on_both_sides_of_the_window(spark):
     got = {r.item_id: r for r in history_features(tx, cu).collect()}
     assert (got[12].num_true_ret, got[12].item_repeat_return_ratio, got[12].return_acceleration) == (0, None, None)
     assert (got[11].num_true_ret, got[11].item_repeat_return_ratio, got[11].return_acceleration) == (1, 0.0, None)
+
+
+@pytest.mark.parametrize("in_task, split", [(0, True), (1, True), (1000, False)])
+def test_only_timelines_of_large_customers_are_split_by_time(ledger, monkeypatch, in_task, split):
+    tx, cu = ledger
+    base = sorted(map(str, history_features(tx, cu).collect()))
+    widths = []
+    whole = history.cumulative_at
+
+    def remember(*args, **options):
+        widths.append(options["bucket_micros"])
+        return whole(*args, **options)
+
+    monkeypatch.setattr(history, "cumulative_at", remember)
+    monkeypatch.setattr(history, "ITEMS_IN_TASK", in_task)
+    assert sorted(map(str, history_features(tx, cu, bucket_micros=1_000_000).collect())) == base
+    assert widths == ([None, 1_000_000] if split else [None])
