@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from returnrisk.operators import model_review
+from returnrisk.plans import queries as q
 
 
 @pytest.fixture
@@ -25,3 +26,12 @@ def test_feature_gain_scores_each_row_once_for_each_set(counted, monkeypatch):
     monkeypatch.setattr(model_review, "train_forest", lambda prepared, columns: rows)
     assert model_review.feature_gain(rows, {"few": ("a",), "all": ("a", "b")}).count() == 2
     assert seen.value == 80
+
+
+def test_upload_metrics_score_each_row_once(spark, counted, monkeypatch):
+    rows, seen = counted
+    scored = rows.select(F.col("label").alias("return_fraud"), F.lit(1).alias("fraud_prediction"), F.col("probability").alias("fraud_probability"))
+    monkeypatch.setattr(q, "trained_bundle", lambda *args: None)
+    monkeypatch.setattr(q, "_score_upload_rows", lambda *args: scored)
+    assert q.labelled_upload_metrics(spark, "tables").first().labelled == 40
+    assert seen.value == 40
