@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from returnrisk.operators import model_review
+from returnrisk.operators import model_review, training
 from returnrisk.plans import queries as q
+from returnrisk.sources import forest
 
 
 @pytest.fixture
@@ -35,3 +36,15 @@ def test_upload_metrics_score_each_row_once(spark, counted, monkeypatch):
     monkeypatch.setattr(q, "_score_upload_rows", lambda *args: scored)
     assert q.labelled_upload_metrics(spark, "tables").first().labelled == 40
     assert seen.value == 40
+
+
+def test_a_filter_on_the_probability_does_not_score_again(spark):
+    rows = spark.createDataFrame([(0, 0.0), (1, 1.0)] * 9, "label int, x double").select(
+        "label", "x", *[F.lit(k).alias(k) for k in ("retailer_id", "transaction_id", "item_id")]
+    )
+    fitted = training.fit_forest(rows, ["x"], trees=2)
+    probability = forest.fraud_probability(spark, forest.store_forest(spark, fitted))
+    flagged = rows.withColumn("p", probability(F.array("x"))).where("p >= 0.5").select("x", "p", (F.col("p") * 2).alias("twice"))
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("probability(") <= 1
+    assert flagged.count() == 9
