@@ -9,21 +9,24 @@ Pair counts are held in log-frequency Bloom filters, which hold a pair once for
 each step of its logarithmic count.  Frequent words and pairs are broadcast; as
 only those above a share of all tokens are, their size has a fixed bound.  All
 others lie in shards that grow in number with the corpus.  Texts ask a shard in
-packed arrays of short hashes and get sums back.
+packed arrays of short hashes.  The sums come back packed as well, to the task
+number that asked, and are added up there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnrisk.llm.storage import saved
-from returnrisk.llm.text import MULTIPLIER, Texts, distinct_counts, mix, pieces, windows
+from returnrisk.llm.text import MULTIPLIER, Texts, distinct_counts, mix, pieces, signed, windows
 
 WORD_SHARE = 1e-5
 PAIR_SHARE = 1e-6
@@ -37,7 +40,8 @@ PRIOR = 100
 END = np.uint64(0x5851F42D4C957F2D)
 #: Bytes of a word's and a pair's hash within a shard, of a frequent word's place, of a row's place and of a count.
 WORD, PAIR, PLACE, OWNER, COUNT = 6, 4, 3, 2, 6
-PARTS = "shard int, kind int, words binary, pairs binary, numbers binary, owners binary, ids array<long>, docs array<long>"
+PARTS = "shard int, kind int, source int, words binary, pairs binary, numbers binary, owners binary, ids binary, docs array<long>"
+ANSWERS = "source int, kind int, numbers binary, ids binary, docs array<long>"
 STORED, ASKED, OWN = range(3)
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
@@ -175,8 +179,8 @@ def _spread(words: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, shards:
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    fields = [("shard", pa.int32()), ("kind", pa.int32()), *((c, pa.binary()) for c in ("words", "pairs", "numbers", "owners"))]
-    return pa.RecordBatch.from_pylist(rows, pa.schema([*fields, ("ids", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64()))]))
+    fields = [*((c, pa.int32()) for c in ("shard", "kind", "source")), *((c, pa.binary()) for c in ("words", "pairs", "numbers", "owners", "ids"))]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([*fields, ("docs", pa.list_(pa.int64()))]))
 
 
 def _in_broadcast(pairs: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
@@ -236,7 +240,7 @@ def _build_shards(counted: DataFrame, model: Model) -> DataFrame:
         filter_ = CountFilter(np.concatenate([rare, pairs[~shared]]), np.concatenate([rare_n, n[~shared]]))
         return _batch([{
             "shard": shard, "kind": STORED, "words": _pack(words, WORD), "numbers": _pack(uses, COUNT), "pairs": filter_.bits.tobytes(),
-            "ids": [filter_.base], "owners": _pack(pairs[shared], PAIR), "docs": n[shared].tolist(),
+            "ids": _pack(np.array([filter_.base]), 8), "owners": _pack(pairs[shared], PAIR), "docs": n[shared].tolist(),
         }])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,6 +281,7 @@ def train(texts: DataFrame) -> Model:
 
 def _ask(texts: list[tuple], model: Model) -> pa.RecordBatch:
     """Sums of some texts over what is broadcast, and a question to each shard that knows more of their words and pairs."""
+    source = TaskContext.get().partitionId()
     ids, docs, sizes, hashes, pairs = (np.concatenate(x) if k != 1 else sum(x, []) for k, x in enumerate(zip(*texts)))
     rows = np.repeat(np.arange(len(ids)), sizes)
     place = _find(model.words, hashes)
@@ -290,21 +295,23 @@ def _ask(texts: list[tuple], model: Model) -> pa.RecordBatch:
     before = np.where(frequent & (hashes != END), np.log10(PRIOR / (PRIOR + counts)), 0)
     full = plain + before + np.log10(1 + seen / (PRIOR * alone))
     sums = [sizes, *(np.bincount(rows, x, minlength=len(ids)) for x in (frequent, plain, full))]
-    parts = [{"shard": int(ids[0]) % model.shards, "kind": OWN, "ids": ids, "docs": docs, "numbers": np.array(sums, "<f8").tobytes()}]
+    parts = [{"shard": int(ids[0]) % model.shards, "kind": OWN, "source": source, "ids": _pack(ids, 8), "docs": docs, "numbers": np.array(sums, "<f8").tobytes()}]
 
     left = ~frequent | (asked & (seen == 0))
     rows, hashes, pairs, place, frequent = (x[left] for x in (rows, hashes, pairs, place, frequent))
     for shard, places, rare in _spread(hashes, pairs, frequent, model.shards):
-        owners, owner = np.unique(rows[places], return_inverse=True)
+        asking = np.zeros(len(ids), bool)
+        asking[rows[places]] = True
+        owners, owner = np.flatnonzero(asking), (np.cumsum(asking) - 1)[rows[places]]
         parts.append({
-            "shard": shard, "kind": ASKED, "words": _pack(hashes[places[:rare]] >> np.uint64(16), WORD),
+            "shard": shard, "kind": ASKED, "source": source, "words": _pack(hashes[places[:rare]] >> np.uint64(16), WORD),
             "pairs": _pack(pairs[places] >> np.uint64(32), PAIR), "numbers": _pack(place[places[rare:]], PLACE),
-            "owners": _pack(owner, OWNER), "ids": ids[owners],
+            "owners": _pack(owner, OWNER), "ids": _pack(ids[owners], 8),
         })
     return _batch(parts)
 
 
-def _answer(part: dict, words: np.ndarray, uses: np.ndarray, pairs: CountFilter, model: Model) -> list[np.ndarray]:
+def _answer(part: dict, words: np.ndarray, uses: np.ndarray, pairs: CountFilter, model: Model) -> np.ndarray:
     """Sums per row of what a shard knows about the words and pairs of a question."""
     word, owner = _unpack(part["words"], WORD), _unpack(part["owners"], OWNER).astype(np.int64)
     rare = len(word)
@@ -315,18 +322,39 @@ def _answer(part: dict, words: np.ndarray, uses: np.ndarray, pairs: CountFilter,
     full = np.log10(1 + np.where(asked > 0, pairs.count(asked), 0) / (PRIOR * alone))
     plain = np.log10(alone[:rare])
     full[:rare] += plain + np.where(word != END >> np.uint64(16), np.log10(PRIOR / (PRIOR + counts)), 0)
-    total = lambda owner, x: np.bincount(owner, x, minlength=len(part["ids"]))
-    return [np.zeros(len(part["ids"])), total(owner[:rare], counts > 0), total(owner[:rare], plain), total(owner, full)]
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Score every whole text.
-
-    Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
-    seen in training), ``base_score`` (log10 probability from single words) and
-    ``score`` (from the whole model).  Exact copies of a row give one row.  A
-    null or empty text has only its end.
-    """
+    size = len(part["ids"]) // 8
+    total = lambda owner, x: np.bincount(owner, x, minlength=size)
+    return np.array([np.zeros(size), total(owner[:rare], counts > 0), total(owner[:rare], plain), total(owner, full)])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, as each can be large."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
+def _add_up(parts: Iterator[dict]) -> pa.RecordBatch:
+    """The sums of all texts of one task, from its own parts, which come first, and the answers to its questions."""
+    own = []
+    for part in parts:
+        if part["kind"] != OWN:
+            break
+        own.append(part)
+    else:
+        part = None
+    ids, first, copies = np.unique(np.concatenate([_unpack(x["ids"], 8) for x in own]), return_index=True, return_counts=True)
+    docs = pa.array([doc for x in own for doc in x["docs"]], pa.int64()).take(pa.array(first))
+    sums = np.zeros((len(SUMS), len(ids)))
+    for part in chain(own, [part] if part else [], parts):
+        at = np.searchsorted(ids, _unpack(part["ids"], 8))
+        for total, found in zip(sums, np.frombuffer(part["numbers"], "<f8").reshape(len(SUMS), -1)):
+            np.add.at(total, at, found)
+    return pa.record_batch([signed(ids), docs, pa.array(copies), *map(pa.array, sums)], ["id", "doc_id", "rows", *SUMS])
+
+
+def _answers(docs: DataFrame, model: Model) -> DataFrame:
+    """What each task finds out about its texts: a row for its own part of the sums, and one for each question to a shard."""
     shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -347,25 +375,40 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64)
+        numbers, packed = ((c, pa.int32()) for c in ("source", "kind")), ((c, pa.binary()) for c in ("numbers", "ids"))
+        answers = pa.schema([*numbers, *packed, ("docs", pa.list_(pa.int64()))])
         shard, known = None, None
-        for batch in batches:
-            for k in range(batch.num_rows):
-                part = batch.slice(k, 1).to_pylist()[0]
-                if part["shard"] != shard:
-                    shard, known = part["shard"], (none, none, CountFilter(none, none))
-                if part["kind"] == STORED:
-                    filter_ = CountFilter.read(part["pairs"], part["ids"][0])
-                    known = _unpack(part["words"], WORD), _unpack(part["numbers"], COUNT), filter_
-                    continue
-                own = part["kind"] == OWN
-                sums = np.frombuffer(part["numbers"], "<f8").reshape(4, -1) if own else _answer(part, *known, shared.value)
-                ids = pa.array(part["ids"], pa.int64())
-                docs = pa.array(part["docs"] if own else [None] * len(ids), pa.int64())
-                yield pa.record_batch([ids, docs, pa.array(np.full(len(ids), int(own))), *(pa.array(x.astype(float)) for x in sums)], ["id", "doc_id", "rows", *SUMS])
+        for part in _rows(batches):
+            if part["shard"] != shard:
+                shard, known = part["shard"], (none, none, CountFilter(none, none))
+            if part["kind"] == STORED:
+                filter_ = CountFilter.read(part["pairs"], int(_unpack(part["ids"], 8).view(np.int64)[0]))
+                known = _unpack(part["words"], WORD), _unpack(part["numbers"], COUNT), filter_
+                continue
+            if part["kind"] == ASKED:
+                part["numbers"] = _answer(part, *known, shared.value).astype("<f8").tobytes()
+            yield pa.RecordBatch.from_pylist([part], answers)
 
     texts = docs.select(F.xxhash64(F.col("doc_id").cast("long"), "text").alias("id"), F.col("doc_id").cast("long"), "text")
     parts = model.table.unionByName(texts.mapInArrow(ask, PARTS)).repartition("shard").sortWithinPartitions("shard", "kind")
-    found = parts.mapInArrow(answer, "id long, doc_id long, rows long, " + ", ".join(f"{c} double" for c in SUMS))
+    return parts.mapInArrow(answer, ANSWERS)
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """Score every whole text.
+
+    Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens
+    seen in training), ``base_score`` (log10 probability from single words) and
+    ``score`` (from the whole model).  Exact copies of a row give one row.  A
+    null or empty text has only its end.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_rows(batches), lambda part: part["source"]):
+            yield _add_up(parts)
+
+    answers = _answers(docs, model).repartition("source").sortWithinPartitions("source", F.desc("kind"))
+    found = answers.mapInArrow(add_up, "id long, doc_id long, rows long, " + ", ".join(f"{c} double" for c in SUMS))
     rows = F.sum("rows")
     return found.groupBy("id").agg(
         F.max("doc_id").alias("doc_id"),

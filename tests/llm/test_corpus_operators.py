@@ -215,6 +215,18 @@ def test_language_scores_use_every_word_pair_however_rare(spark, monkeypatch, sh
     assert exact >= 36
 
 
+def test_shards_answer_once_for_all_texts_of_a_question(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    monkeypatch.setattr(language_model, "WORD_SHARE", 2)
+    vocabulary = prose(60).split()
+    rows = [(k, " ".join(draw.choices(vocabulary, k=50))) for k in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    model = language_model.train(df)
+    assert model.shards > 10 and language_model._answers(df, model).count() <= 1 + model.shards
+    twice = by_id(language_model.score(df.union(df), model))
+    assert {k: r.n_tokens for k, r in twice.items()} == dict.fromkeys(range(40), 51)
+
+
 def test_count_filter_reads_counts_back_within_a_step():
     hashes, counts = np.arange(1, 5001, dtype=np.uint64), np.arange(1, 5001)
     read = language_model.CountFilter(hashes, counts)
