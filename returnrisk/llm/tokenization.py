@@ -30,9 +30,10 @@ from returnrisk.llm.text import pieces
 
 #: Contractions, words, numbers, other signs and white space; a leading space belongs to the word.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 150_000
-CACHED_STRETCHES = 350_000
-CACHED_ARCS = 250_000
+#: Every worker process has caches of its own, so their sizes weigh on an executor's memory once for each core.
+CACHED_WORDS = 50_000
+CACHED_STRETCHES = 150_000
+CACHED_ARCS = 100_000
 _SHIFT = 32
 
 
@@ -156,9 +157,13 @@ class Words(dict):
         super().__init__()
         self.automaton = automaton
 
-    def __missing__(self, word: str) -> bytes:
+    def encode(self, word: str) -> bytes:
+        """Token ids of a word, without a look at those seen."""
         path = self.automaton.encode_word(word.encode())
-        ids = struct.pack(f"<{len(path)}I", *path)
+        return struct.pack(f"<{len(path)}I", *path)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
         if len(self) < CACHED_WORDS and len(word) <= 64:
             self[word] = ids
         return ids
@@ -181,7 +186,9 @@ class Encoder(dict):
         self.marks = regex.compile("|".join(map(regex.escape, automaton.special)) or r"(?!)")
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = self._split(" " + stretch)
+        words = self.split(" " + stretch)
+        # A stretch of one word is kept here only, which leaves room for the words of others.
+        ids = self.words.encode(words[0]) if len(words) == 1 else b"".join(map(self.words.__getitem__, words))
         if len(self) < CACHED_STRETCHES and len(stretch) <= 64:
             self[stretch] = ids
         return ids

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from returnrisk.llm import (
     chat,
     decontamination,
@@ -74,6 +75,14 @@ def test_tokens_equal_the_tokenizers_library_and_decode_to_the_text(docs):
         assert (found[k].n_tokens, found[k].text) == (len(ids), text or "")
 
 
+def test_training_tokens_are_stored_before_they_are_decoded(spark, docs, capsys):
+    """A task that did both would need two Python processes at once."""
+    tokens = corpus_pipeline.tokenize(spark, docs, "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert tokens.count() == len(TEXTS)
+
+
 def test_automaton_on_white_space_contractions_and_special_tokens():
     from tokenizers import Tokenizer
 
